@@ -11,3 +11,11 @@ Subpackages:
 - ``plans``: the loads and reports built from them.
 - ``streaming``: incremental, restartable versions of the loads.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's functions to Python workers by value, so UDFs and
+# pandas functions run on executors that do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

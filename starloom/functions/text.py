@@ -129,7 +129,8 @@ def format_timestamp(ts: Column | str, pattern: str) -> Column:
     return F.when(_col(ts).isNotNull(), F.concat(*parts))
 
 
-def _key_text(s: str | None) -> str | None:
+def key_text(s: str | None) -> str | None:
+    """Python form of ``name_key`` for one value."""
     if s is None:
         return None
     return " ".join(unicodedata.normalize("NFC", s).split()).lower()
@@ -137,7 +138,7 @@ def _key_text(s: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def _name_key_udf(s: pd.Series) -> pd.Series:
-    return s.map(_key_text, na_action="ignore")
+    return s.map(key_text, na_action="ignore")
 
 
 def name_key(c: Column | str) -> Column:

@@ -273,3 +273,18 @@ SELECT {', '.join(FACT_COLUMN_NAMES)} FROM (
 ) fact
 WHERE rate_code_id IS NOT NULL AND rate_code_id <> {RATE_CODE_SENTINEL}
 """
+
+
+_SQL_RATE_CODE = sql_lenient_int(_sql_default("ratecodeid"))
+
+# Raw rides that yield no fact row, with the first reason that drops them.
+REJECTED_RIDES_SQL = f"""
+SELECT ride_date, source_file, tpep_pickup_datetime, tpep_dropoff_datetime, ratecodeid, reason FROM (
+  SELECT *, CASE
+      WHEN pk IS NULL OR pk NOT IN (SELECT datetime FROM dim_hour) THEN 'pickup_hour'
+      WHEN dk IS NULL OR dk NOT IN (SELECT datetime FROM dim_hour) THEN 'dropoff_hour'
+      WHEN rc IS NULL OR rc = {RATE_CODE_SENTINEL} THEN 'rate_code' END AS reason
+  FROM (SELECT *, {sql_hour('tpep_pickup_datetime')} AS pk, {sql_hour('tpep_dropoff_datetime')} AS dk,
+               {_SQL_RATE_CODE} AS rc FROM taxi_trips_raw) r
+) t WHERE reason IS NOT NULL
+"""

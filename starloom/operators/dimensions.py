@@ -20,15 +20,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Proven row bounds, by the plan's semantic hash, so a dimension read again
+# in the same session is not counted again.
+_PROVEN: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(dim)`` when ``dim`` provably has at most ``max_rows`` rows.
 
     The proof is ``dim.limit(max_rows + 1).count()``, which stops reading once
-    the bound is passed. Otherwise ``dim`` is returned unhinted.
+    the bound is passed; it is remembered per plan for the session. Otherwise
+    ``dim`` is returned unhinted and Spark chooses the join (a shuffle join,
+    or a broadcast chosen at run time by adaptive execution).
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.semanticHash(), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _PROVEN[key] else dim
 
 
 def lookup_key(

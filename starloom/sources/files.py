@@ -83,9 +83,8 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     comma-separated pretty-printed JSON objects. Parallel across files.
     """
     return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
+        spark.read.option("recursiveFileLookup", True)
+        .text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("body"),

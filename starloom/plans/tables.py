@@ -10,9 +10,26 @@ from starloom.operators.dimensions import bounded_broadcast
 from starloom.plans.rides import rides_fact, sql_lenient_int
 
 
+# Large raw tables whose row-level parsing should use every core.
+RAW_TABLES = {"taxi_trips_raw", "staff_nested", "staff_json_files"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A file written as a single row group scans as one task; a round-robin
+    repartition lets the parsing that follows use every core. Scans of many
+    files or row groups already have enough splits and are left alone, so
+    this costs nothing at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in folder ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    """The Parquet table ``name`` in folder ``tables_dir``; raw tables are spread."""
+    df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return spread(df) if name in RAW_TABLES else df
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:

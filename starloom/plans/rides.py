@@ -288,3 +288,12 @@ SELECT ride_date, source_file, tpep_pickup_datetime, tpep_dropoff_datetime, rate
                {_SQL_RATE_CODE} AS rc FROM taxi_trips_raw) r
 ) t WHERE reason IS NOT NULL
 """
+
+
+def rides_fact_sql(day: str | None = None) -> str:
+    """DuckDB statement for the fact rows of one landed day, or of all days."""
+    if day is None:
+        return RIDES_FACT_SQL
+    return RIDES_FACT_SQL.replace(
+        "FROM taxi_trips_raw r", f"FROM (SELECT * FROM taxi_trips_raw WHERE ride_date = '{day}') r"
+    )

@@ -211,7 +211,7 @@ def backfill_rides(
     return new_days
 
 
-# -- Reference SQL (DuckDB) for the fact table, over the raw tables. ---------
+# -- DuckDB statements for the fact table, over the raw tables. ---------------
 
 _SQL_DECIMAL = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$'"
 _SQL_TIMESTAMP = r"'^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$'"

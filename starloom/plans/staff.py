@@ -252,7 +252,7 @@ def approx_distinct_people_per_company(spark: SparkSession, tables_dir: str, rsd
     )
 
 
-# -- Reference SQL (DuckDB) ------------------------------------------------------
+# -- DuckDB statements ----------------------------------------------------------
 
 
 def sql_name_key(expr: str) -> str:

@@ -193,7 +193,7 @@ def late_rows(late: DataFrame) -> DataFrame:
     )
 
 
-# -- Reference SQL (DuckDB) ------------------------------------------------------
+# -- DuckDB statements ----------------------------------------------------------
 
 _CONTENT = ", ".join(RIDE_CSV_COLUMNS)
 _LANDED_TEXT = ", ".join(f"nullif({c}, '') AS {c}" for c in RIDE_CSV_COLUMNS)

@@ -56,7 +56,7 @@ def test_edge_cases_of_normalising(spark):
 
 
 def _python_objects(body: str):
-    """Brute-force reference: parse a body of comma-separated objects."""
+    """Brute-force parser: read a body of comma-separated objects."""
     try:
         items = json.loads("[" + body + "]")
     except json.JSONDecodeError:

@@ -1,0 +1,21 @@
+"""Tables kept for the length of a session in the folder all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starloom.sources.tables import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back.
+
+    What follows neither computes ``df`` again nor depends on the executors
+    that computed it. The folder is removed when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -55,3 +55,11 @@ def test_components_and_hops_match_brute_force(spark):
                 queue.append(u)
     hops = {r.node: r.hops for r in hop_distances(edges, 1).collect()}
     assert hops == dist
+
+
+def test_long_chain_is_one_component(spark):
+    """Vertices in shuffled order, so that no path follows the order of the labels."""
+    order = [(i * 389) % 1000 for i in range(1000)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src int, dst int")
+    rows = connected_components(edges).collect()
+    assert len(rows) == 1000 and {r.component for r in rows} == {0}

@@ -98,12 +98,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SliceHashes:
-    """64-bit hashes of any slices of a byte array, each in constant time."""
+    """64-bit hashes of any slices of an array of bytes or of hashes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
         powers, self.inverse = _powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self.sums[1:])
+        np.cumsum(values * powers[: len(data)], out=self.sums[1:])
 
     def __call__(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[begin]) * self.inverse[begin] + (end - begin).astype(np.uint64))
@@ -152,3 +153,26 @@ def repeated(values: np.ndarray) -> np.ndarray:
 def row_keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Hashes that are equal only within one row."""
     return mix(hashes + (rows.astype(np.uint64) + np.uint64(1)) * _BASE)
+
+
+def shingles(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct windows of ``size`` words, their rows, and a hash of its words.
+
+    Rows come in order. A text of fewer words has one window, all of them; a
+    text without words has none.
+    """
+    data, starts = text_bytes(texts)
+    begin, end = runs(WORD_BYTES[data], starts)
+    words = SliceHashes(data)(begin, end)
+    first = np.searchsorted(begin, starts)
+    n_words = np.diff(first)
+    whole = SliceHashes(words)(first[:-1], first[1:])
+    row = np.repeat(np.arange(len(texts)), np.maximum(n_words - size + 1, 0))
+    windows = window_hashes(words, size)[flat_ranges(first[:-1], np.maximum(n_words - size + 1, 0))]
+    short = np.flatnonzero((n_words > 0) & (n_words < size))
+    row, values = np.concatenate([row, short]), np.concatenate([windows, whole[short]])
+    order = np.lexsort((values, row))
+    row, values = row[order], values[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (values[1:] != values[:-1])
+    return values[new], row[new], whole

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.groups import bundled, cells
 from starloom.llm.text import flat_ranges, mix, row_keys, shingles, text_blocks
 from starloom.operators.graph import connected_components
 from starloom.sources.tables import stored
@@ -152,27 +153,6 @@ def _alike(least_places: int) -> Callable[[pa.Table], pa.Table]:
     return alike
 
 
-def _cells(rows: DataFrame, key: str, n: str, limit: int) -> DataFrame:
-    """Send each row of a group larger than ``limit`` to every pair of blocks that has its own.
-
-    ``side`` is 0 in a pair of one block with itself, else 1 or 2. A group
-    within the limit is one block.
-    """
-    last = F.floor((F.col(n) - 1) / limit)
-    own = F.pmod(F.xxhash64("node"), last + 1)
-    pairs = rows.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    side = F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2)
-    cell = F.when(last == 0, F.col(key)).otherwise(
-        F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    )
-    return pairs.withColumn("side", side.cast("long")).withColumn(key, cell).drop("_own", "_other", n)
-
-
-def _bundled(rows: DataFrame, key: str, per_task: int) -> DataFrame:
-    """Whole groups of ``key`` bundled into tasks of about ``per_task`` rows."""
-    return rows.withColumn("bundle", F.pmod(F.col(key), F.lit(1 + rows.count() // per_task)))
-
-
 def candidate_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links ``src``, ``dst`` that join all texts whose sketches look similar, by chosen paths.
 
@@ -197,7 +177,7 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float) -> DataF
     least = similarity * PLACES - _SLACK * math.sqrt(PLACES * similarity * (1 - similarity))
     # the low byte of each minimum is enough to tell whether two agree
     low = F.unhex(F.regexp_replace(F.hex("sketch"), "(..)......", "$1")).alias("low")
-    rows = _bundled(_cells(buckets, "bucket", "n", BUCKET_TEXTS), "bucket", ROWS_PER_TASK)
+    rows = bundled(cells(buckets, "bucket", "n", BUCKET_TEXTS, "node"), "bucket", ROWS_PER_TASK)
     found = (
         rows.join(texts.select("node", low), "node")
         .groupBy("bundle")
@@ -280,9 +260,9 @@ def near_duplicates(
     sets = placed.join(texts, "doc_id").select("node", "grp", "n", "text").mapInArrow(
         _shingle_sets, "node long, grp long, n long, shingles binary"
     )
-    cells = _cells(stored(sets, "shingle-sets"), "grp", "n", GROUP_TEXTS)
+    blocks = cells(stored(sets, "shingle-sets"), "grp", "n", GROUP_TEXTS, "node")
     compared = stored(
-        _bundled(cells, "grp", 2 * GROUP_TEXTS)
+        bundled(blocks, "grp", 2 * GROUP_TEXTS)
         .groupBy("bundle")
         .applyInArrow(_compare(similarity), "node long, n_links long, root long"),
         "links",

@@ -292,14 +292,15 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = out.append_column("n_removed", pa.array(removed, pa.int64()))
         out = out.append_column("n_spans", pa.array(spans, pa.int64()))
         out = out.append_column("kept", pa.array(kept, pa.binary()))
-        yield out
+        # a passage may end inside a character, whose other bytes are no text
+        yield out.append_column("kept_text", pa.array([k.decode(errors="ignore") for k in kept], pa.string()))
 
 
 def cut_repeats(texts: DataFrame) -> DataFrame:
-    """Each changed text without its repeated passages: ``doc_id``, ``text_key``, ``n_removed``, ``n_spans``, ``kept``.
+    """Each changed text without its repeated passages: ``doc_id``, ``text_key``, ``n_removed``, ``n_spans``, ``kept``, ``kept_text``.
 
-    ``kept`` holds the remaining bytes, which may begin or end inside a
-    character. Texts without repeats have no row.
+    ``kept`` holds the remaining bytes and ``kept_text`` the whole characters
+    among them. Texts without repeats have no row.
     """
     stretches = (
         repeated_stretches(texts)
@@ -307,7 +308,7 @@ def cut_repeats(texts: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("begin", "end")).alias("stretches"))
     )
     changed = texts.join(stretches, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "stretches")
-    return changed.mapInArrow(_remove, "doc_id long, text_key long, n_removed long, n_spans long, kept binary")
+    return changed.mapInArrow(_remove, "doc_id long, text_key long, n_removed long, n_spans long, kept binary, kept_text string")
 
 
 def identified(texts: DataFrame) -> DataFrame:

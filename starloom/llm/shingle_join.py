@@ -33,10 +33,10 @@ SHINGLE_WORDS = 5
 TARGET_RECALL = 0.9999
 
 PLACES = 128
-BUCKET_TEXTS = 1000  # buckets up to this size are compared as they are
+BUCKET_TEXTS = 4000  # buckets up to this size are compared as they are
 DEPTH = 5  # times that buckets part; after that large ones are compared in blocks
 GROUP_TEXTS = 250  # texts of one candidate group that are compared at once
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 10_000
 
 # A sketch of similar texts agrees at fewer places than this once in about ten thousand times.
 _SLACK = 3.7
@@ -133,20 +133,18 @@ def _alike(least_places: int) -> Callable[[pa.Table], pa.Table]:
         bucket, node = table["bucket"].to_numpy()[order], table["node"].to_numpy()[order]
         side = table["side"].to_numpy()[order]
         sketch = _matrix(table["low"], "u1")[order]
-        near, far = [], []
+        label = np.arange(len(bucket))
         at = np.arange(len(bucket))
         for step in range(1, len(bucket)):
             at = at[at + step < len(bucket)]
             at = at[bucket[at] == bucket[at + step]]
             if not len(at):
                 break
-            for some in np.array_split(at, 1 + len(at) // 20_000):
-                met = (sketch[some] == sketch[some + step]).sum(axis=1) >= least_places
-                near.append(some[met & (side[some] + side[some + step] != 3)])
-                far.append(near[-1] + step)
-        a = np.concatenate(near) if near else np.zeros(0, dtype=np.int64)
-        b = np.concatenate(far) if far else a
-        label = local_components(len(bucket), a, b)
+            # texts already joined through others need no look
+            apart = at[(label[at] != label[at + step]) & ((side[at] + side[at + step]) % 3 == 0)]
+            met = apart[(sketch[apart] == sketch[apart + step]).sum(axis=1) >= least_places]
+            if len(met):
+                label = local_components(len(label), label[met], label[met + step])[label]
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"src": node[linked], "dst": node[label[linked]]})
 

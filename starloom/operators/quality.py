@@ -84,12 +84,13 @@ def hour_gaps_and_repeats(dim_hour: DataFrame, hour_col: str = "datetime") -> Da
     spark = dim_hour.sparkSession
     listed = dim_hour.groupBy(F.col(hour_col).alias("datetime")).agg(F.count(F.lit(1)).cast("int").alias("listed"))
     parsed = listed.select(parse_wall_clock("datetime").alias("ts"))
-    bounds = parsed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    # The bounds leave the plan as text and a number, which no time zone alters.
+    hours = F.timestamp_diff("HOUR", F.min("ts"), F.max("ts"))
+    bounds = parsed.agg(F.min("ts").cast("string").alias("lo"), hours.alias("n_hours")).first()
     repeats = listed.where(F.col("listed") >= 2).select(F.lit("duplicate_hour").alias("kind"), "datetime", "listed")
     if bounds.lo is None:
         return repeats
-    n_hours = int((bounds.hi - bounds.lo).total_seconds() // 3600) + 1
-    span = spark.range(n_hours).select(
+    span = spark.range(bounds.n_hours + 1).select(
         format_timestamp(
             F.lit(bounds.lo).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id")), "yyyy-MM-dd HH:00:00"
         ).alias("datetime")

@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import decimal_float, format_timestamp, lenient_int, parse_wall_clock
 from starloom.plans.rides import FACT_COLUMNS, RIDE_CSV_COLUMNS, create_fact_table, rides_fact
+from starloom.sources.tables import append_by_name
 
 RIDE_SCHEMA = ", ".join(f"{c} string" for c in RIDE_CSV_COLUMNS)
 
 
+# Files are loaded however old they are beside the newest.
+ANY_AGE = "36500d"
+
+
 def _relative(path: Column, base: str) -> Column:
     local = base.split(":", 1)[1] if base.startswith("file:") else base
     return F.regexp_replace(path, r"^.*?\Q" + local.rstrip("/") + r"\E/", "")
@@ -33,10 +38,13 @@ def _relative(path: Column, base: str) -> Column:
 
 def ride_file_stream(spark: SparkSession, root: str, base: str, files_per_trigger: int = 1) -> DataFrame:
     """Ride CSV rows as a stream, with ``source_file`` (relative to ``base``) and
-    ``landed_at`` (the file's modification time)."""
+    ``landed_at`` (the file's modification time). A file whose header has other
+    names, or another order, stops the stream instead of shifting values."""
     stream = (
         spark.readStream.schema(RIDE_SCHEMA)
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", files_per_trigger)
         .csv(root)
     )
@@ -63,19 +71,25 @@ def load_fact_incrementally(
     """Load every ride file not yet loaded into fact ``table``, then stop.
 
     Each new file's rows go through the fact load (a stream-static join with
-    the broadcast hour dimension) and are appended by one exactly-once
-    micro-batch commit. Run it again later and only files landed since are
-    read; a stop at any point resumes without repeats or gaps.
+    the broadcast hour dimension) and are appended as a batch load appends
+    them, so both kinds of load can share the table. Run it again later and
+    only files landed since are read. A batch is marked once it is appended
+    and not appended again on a restart; only a stop between the append and
+    its mark would repeat that batch.
     """
     create_fact_table(spark, table)
-    rides = spark.readStream.schema(RIDE_SCHEMA).option("header", True).option(
-        "maxFilesPerTrigger", files_per_trigger
-    ).csv(root)
+    rides = ride_file_stream(spark, root, root, files_per_trigger).drop("source_file", "landed_at")
     fact = rides_fact(rides, dim_hour).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS])
-    query = fact.writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).toTable(table)
-    query.awaitTermination()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        mark = session._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/appended/{batch_id}")
+        files = mark.getFileSystem(session._jsc.hadoopConfiguration())
+        if not files.exists(mark):
+            append_by_name(batch, table)
+            files.mkdirs(mark)
+
+    _run(fact.writeStream.outputMode("append").foreachBatch(append), checkpoint)
 
 
 def dedup_lines(spark: SparkSession, root: str, base: str, out: str, checkpoint: str) -> DataFrame:
@@ -113,12 +127,12 @@ def _batch_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch_id={batch_id}"
 
 
-def _latest_pickup(spark: SparkSession, state: str, batch_id: int):
-    try:
-        stored = spark.read.parquet(state)
-    except Exception:
+def _latest_pickup(spark: SparkSession, state: str, batch_id: int) -> str | None:
+    """The latest pickup that earlier batches stored, as text, which no time zone alters."""
+    if batch_id == 0:
         return None
-    return stored.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+    stored = spark.read.parquet(state)
+    return stored.where(F.col("batch_id") < batch_id).agg(F.max("latest").cast("string")).first()[0]
 
 
 def watermarked_rides(

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from starloom.functions.text import key_text, name_key
-from starloom.operators.nested import json_type, parse_object_sequence, relationalize, table_sizes, typed_value
+from starloom.operators.nested import (
+    field_value,
+    json_type,
+    parse_document,
+    parse_object_sequence,
+    relationalize,
+    table_sizes,
+    typed_value,
+)
 from starloom.plans.tables import read_table
 from starloom.sources.tables import new_database
 
@@ -86,25 +94,36 @@ def staff_nested_relationalize(spark: SparkSession, tables_dir: str) -> DataFram
 # -- JSON files ------------------------------------------------------------------
 
 
-def parsed_files(files: DataFrame) -> DataFrame:
-    """Landed files with ``_objects``: their parsed objects, NULL when broken."""
-    return parse_object_sequence(files, "body")
-
-
-def file_objects(files: DataFrame, schema: StructType = STAFF_SCHEMA) -> DataFrame:
-    """One row per object of every valid file: path, obj_pos and the declared fields.
+def _declared_fields(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """One row per parsed object: path, obj_pos and the declared fields.
 
     Fields outside ``schema`` are ignored; a value of the wrong JSON type is NULL.
     """
-    objs = parsed_files(files).select("path", F.posexplode("_objects").alias("obj_pos", "_obj"))
+    # the outer form, since Spark parses every file twice to skip empty lists before the plain one
+    objs = parsed.select("path", F.posexplode_outer("_objects").alias("obj_pos", "_obj")).where("obj_pos IS NOT NULL")
     return objs.select(
         "path", "obj_pos", *[typed_value(F.col("_obj"), f.name, f.dataType).alias(f.name) for f in schema.fields]
     )
 
 
+def file_objects(files: DataFrame, schema: StructType = STAFF_SCHEMA) -> DataFrame:
+    """One row per object of every valid file of comma-separated objects."""
+    return _declared_fields(parse_object_sequence(files), schema)
+
+
 def bad_files(files: DataFrame) -> DataFrame:
     """Files whose body is not a sequence of comma-separated JSON objects."""
-    return parsed_files(files).where(F.col("_objects").isNull()).select("path", "landed_at")
+    return parse_object_sequence(files).where(F.col("_objects").isNull()).select("path", "landed_at")
+
+
+def document_objects(files: DataFrame, schema: StructType = STAFF_SCHEMA) -> DataFrame:
+    """One row per object of every valid file that holds one document, an object or an array."""
+    return _declared_fields(parse_document(files), schema)
+
+
+def bad_documents(files: DataFrame) -> DataFrame:
+    """Files whose body is not one JSON object or one array of only objects."""
+    return parse_document(files).where(F.col("_objects").isNull()).select("path", "landed_at")
 
 
 def staff_json_sequence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +138,11 @@ def staff_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_json_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each top-level field appears with each JSON type in valid files."""
-    objs = parsed_files(read_table(spark, tables_dir, "staff_json_files")).select(F.explode("_objects").alias("o"))
-    fields = objs.select(F.explode(F.try_variant_get("o", "$", "map<string,variant>")).alias("field", "v"))
-    return fields.groupBy("field", json_type(F.col("v")).alias("json_type")).agg(F.count(F.lit(1)).alias("objects"))
+    files = read_table(spark, tables_dir, "staff_json_files")
+    objs = parse_object_sequence(files).select(F.explode("_objects").alias("o"))
+    fields = objs.select("o", F.explode(F.array_distinct(F.map_keys("o"))).alias("field"))
+    value = field_value(F.col("o"), F.col("field"))
+    return fields.groupBy("field", json_type(value).alias("json_type")).agg(F.count(F.lit(1)).alias("objects"))
 
 
 def relationalize_files(files: DataFrame) -> dict[str, DataFrame]:

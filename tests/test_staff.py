@@ -113,3 +113,50 @@ def test_sequence_scan_edge_cases(spark):
     assert rows[1].firstName == "é"
     assert rows[2].firstName is None and rows[2].jobs is None
     assert [r.path for r in staff.bad_files(files).collect()] == ["cut"]
+
+
+# Made-up bodies for the test: text after a closing bracket, repeated names, items that are no objects.
+STRICT_BODIES = {
+    "closed early": '{"firstName": "A"}] garbage',
+    "closed and opened": '{"firstName": "A"}],[{"firstName": "B"}',
+    "repeated": '{"firstName": "A", "firstName": "B", "jobs": [{"title": "t", "title": "u"}]}',
+    "number": '{"firstName": "A"}, 5',
+    "null": '{"firstName": "A"}, null',
+    "text": '"{}"',
+    "comma": '{"firstName": "A"},',
+    "array": ' [{"firstName": "A"},\n {"firstName": "B"}]\n',
+    "no objects": "[ ]",
+    "two arrays": '[{"firstName": "A"}], [{"firstName": "B"}]',
+    "object": '{"firstName":\n "A"}',
+    "two objects": '{"firstName": "A"}, {"firstName": "B"}',
+    "blank": " ",
+}
+
+
+def _names(df) -> dict[str, list]:
+    found: dict[str, list] = {}
+    for r in sorted(df.collect(), key=lambda r: r.obj_pos):
+        found.setdefault(r.path, []).append(r.firstName)
+    return found
+
+
+def test_files_with_anything_but_objects_fail_whole(spark):
+    files = spark.createDataFrame(list(STRICT_BODIES.items()), "path string, body string").withColumn(
+        "landed_at", F.current_timestamp()
+    )
+    assert _names(staff.file_objects(files)) == {"repeated": ["B"], "object": ["A"], "two objects": ["A", "B"]}
+    good = {"repeated", "object", "two objects", "blank"}
+    assert {r.path for r in staff.bad_files(files).collect()} == set(STRICT_BODIES) - good
+    repeated = staff.file_objects(files.where("path = 'repeated'")).first()
+    assert repeated.jobs[0].title == "u"
+
+    assert _names(staff.document_objects(files)) == {"repeated": ["B"], "object": ["A"], "array": ["A", "B"]}
+    good = {"repeated", "object", "array", "no objects"}
+    assert {r.path for r in staff.bad_documents(files).collect()} == set(STRICT_BODIES) - good
+
+
+def test_files_larger_than_a_variant_parse(spark, tmp_path):
+    one = '{"firstName": "A", "note": "' + "x" * 1_000_000 + '"},'
+    (tmp_path / "large.json").write_text(one * 140 + '{"firstName": "B"}')
+    files = spark.read.text(str(tmp_path), wholetext=True).selectExpr("'large' AS path", "value AS body")
+    assert staff.file_objects(files).where("firstName IS NOT NULL").count() == 141

@@ -18,6 +18,8 @@ the 18 that are used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,16 +90,6 @@ FACT_MAPPING = [
 FACT_COLUMNS = [(dst, dst_type) for _, _, dst, dst_type in FACT_MAPPING]
 FACT_COLUMN_NAMES = [name for name, _ in FACT_COLUMNS]
 
-# Key relations the fact table declares: fact column -> (dimension, key).
-FACT_RELATIONS = [
-    ("pickup_datetime_id", "datetime_dim", "datetime_id"),
-    ("dropoff_datetime_id", "datetime_dim", "datetime_id"),
-    ("pickup_location_id", "location_dim", "location_id"),
-    ("dropoff_location_id", "location_dim", "location_id"),
-    ("rate_code_id", "rate_code_dim", "rate_code_id"),
-    ("payment_type_id", "payment_type_dim", "payment_type_id"),
-]
-
 _RAW_INPUTS = [src for src, _, _, _ in FACT_MAPPING if not src.endswith("_datetime_id")] + [
     "tpep_pickup_datetime",
     "tpep_dropoff_datetime",
@@ -109,14 +101,16 @@ def hour_keys(dim_hour: DataFrame) -> DataFrame:
     return bounded_broadcast(dim_hour.select("datetime_id", "datetime"))
 
 
-def rides_fact(raw: DataFrame, dim_hour: DataFrame, how: str = "inner") -> DataFrame:
+def rides_fact(raw: DataFrame, dim_hour: DataFrame, how: str = "inner", keep: Sequence[str] = ()) -> DataFrame:
     """Raw ride text to fact rows (the 18 columns of ``FACT_COLUMNS``).
 
-    ``raw`` needs the ride CSV columns as text; extra columns are ignored.
+    ``raw`` needs the ride CSV columns as text; extra columns are ignored,
+    except those in ``keep``, which come first and unchanged.
     ``how="left"`` keeps rides whose hour is not listed, with NULL keys.
     """
     hours = hour_keys(dim_hour)
-    rides = raw.select(*_RAW_INPUTS).withColumns(
+    kept = [(name, dtype, name, dtype) for name, dtype in raw.select(*keep).dtypes]
+    rides = raw.select(*keep, *_RAW_INPUTS).withColumns(
         {
             "tpep_pickup_datetime": hour_bucket("tpep_pickup_datetime"),
             "tpep_dropoff_datetime": hour_bucket("tpep_dropoff_datetime"),
@@ -125,19 +119,18 @@ def rides_fact(raw: DataFrame, dim_hour: DataFrame, how: str = "inner") -> DataF
     rides = lookup_key(rides, hours, "tpep_pickup_datetime", "datetime", "datetime_id", "pickup_datetime_id", how)
     rides = lookup_key(rides, hours, "tpep_dropoff_datetime", "datetime", "datetime_id", "dropoff_datetime_id", how)
     rides = fill_defaults(rides, FACT_DEFAULTS)
-    return drop_sentinel(apply_mapping(rides, FACT_MAPPING), "rate_code_id", RATE_CODE_SENTINEL)
+    return drop_sentinel(apply_mapping(rides, kept + FACT_MAPPING), "rate_code_id", RATE_CODE_SENTINEL)
 
 
-def rejected_rides(raw: DataFrame, dim_hour: DataFrame) -> DataFrame:
-    """Raw rides that yield no fact row, with the first reason.
+def judged_rides(raw: DataFrame, dim_hour: DataFrame) -> DataFrame:
+    """Every raw ride once, with the first ``reason`` that drops it and its ``fact_rows``.
 
     Reasons, tested in order: ``pickup_hour`` (unparseable, or not in the
     dimension), ``dropoff_hour`` (likewise), ``rate_code`` (unreadable after
-    its default, or the sentinel). Every raw row either yields fact rows or
-    appears here once: the dimension's hours are deduplicated before the
-    existence checks, so a doubly listed hour never multiplies a row.
+    its default, or the sentinel). A ride without a reason yields one fact
+    row per pair of dimension rows that list its hours.
     """
-    listed = bounded_broadcast(dim_hour.select(F.col("datetime").alias("_hour")).distinct())
+    listed = bounded_broadcast(dim_hour.groupBy(F.col("datetime").alias("_hour")).agg(F.count("*").alias("_times")))
     rides = raw.withColumns(
         {
             "_pickup": hour_bucket("tpep_pickup_datetime"),
@@ -145,34 +138,32 @@ def rejected_rides(raw: DataFrame, dim_hour: DataFrame) -> DataFrame:
             "_rate": lenient_int(fill_blank("ratecodeid", FACT_DEFAULTS["ratecodeid"])),
         }
     )
-    pickups = listed.select(F.col("_hour").alias("_pickup"), F.lit(True).alias("_pickup_ok"))
-    dropoffs = listed.select(F.col("_hour").alias("_dropoff"), F.lit(True).alias("_dropoff_ok"))
+    pickups = listed.select(F.col("_hour").alias("_pickup"), F.col("_times").alias("_pickups"))
+    dropoffs = listed.select(F.col("_hour").alias("_dropoff"), F.col("_times").alias("_dropoffs"))
     checked = rides.join(pickups, "_pickup", "left").join(dropoffs, "_dropoff", "left")
     reason = (
-        F.when(F.col("_pickup_ok").isNull(), "pickup_hour")
-        .when(F.col("_dropoff_ok").isNull(), "dropoff_hour")
+        F.when(F.col("_pickups").isNull(), "pickup_hour")
+        .when(F.col("_dropoffs").isNull(), "dropoff_hour")
         .when(F.col("_rate").isNull() | (F.col("_rate") == RATE_CODE_SENTINEL), "rate_code")
     )
-    return (
-        checked.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.col("ride_date").cast("string").alias("ride_date"),
-            "source_file",
-            "tpep_pickup_datetime",
-            "tpep_dropoff_datetime",
-            "ratecodeid",
-            "reason",
-        )
+    fact_rows = F.when(reason.isNull(), F.col("_pickups") * F.col("_dropoffs")).otherwise(0)
+    return checked.select(*raw.columns, reason.alias("reason"), fact_rows.alias("fact_rows"))
+
+
+def rejected_rides(raw: DataFrame, dim_hour: DataFrame) -> DataFrame:
+    """Raw rides that yield no fact row, with the first reason (see ``judged_rides``)."""
+    return judged_rides(raw, dim_hour).where(F.col("reason").isNotNull()).select(
+        F.col("ride_date").cast("string").alias("ride_date"),
+        "source_file",
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
+        "ratecodeid",
+        "reason",
     )
 
 
 def create_fact_table(spark: SparkSession, table: str) -> None:
-    """Create the rides fact table with its 18 typed columns if it is missing.
-
-    The key relations in ``FACT_RELATIONS`` are declared here only in
-    documentation; they are audited, not enforced (see ``fact_key_audit``).
-    """
+    """Create the rides fact table with its 18 typed columns if it is missing."""
     create_table_if_missing(spark, table, FACT_COLUMNS)
 
 
@@ -246,7 +237,8 @@ def _sql_default(column: str) -> str:
     return f"(CASE WHEN {column} IS NULL OR {column} = '' THEN '{default}' ELSE {column} END)"
 
 
-def _sql_fact_select() -> str:
+def sql_fact_select() -> str:
+    """DuckDB select list: the fact columns of raw rides joined with both hour ids."""
     cols = []
     for src, _, dst, dst_type in FACT_MAPPING:
         if src.endswith("_datetime_id"):
@@ -263,7 +255,7 @@ def _sql_fact_select() -> str:
 RIDES_FACT_SQL = f"""
 SELECT {', '.join(FACT_COLUMN_NAMES)} FROM (
   SELECT
-      {_sql_fact_select()}
+      {sql_fact_select()}
   FROM (
     SELECT r.*, hp.datetime_id AS pickup_datetime_id, hd.datetime_id AS dropoff_datetime_id
     FROM taxi_trips_raw r
@@ -275,7 +267,10 @@ WHERE rate_code_id IS NOT NULL AND rate_code_id <> {RATE_CODE_SENTINEL}
 """
 
 
-_SQL_RATE_CODE = sql_lenient_int(_sql_default("ratecodeid"))
+def sql_rate_code() -> str:
+    """DuckDB expression: a raw ride's rate code after its default."""
+    return sql_lenient_int(_sql_default("ratecodeid"))
+
 
 # Raw rides that yield no fact row, with the first reason that drops them.
 REJECTED_RIDES_SQL = f"""
@@ -285,7 +280,7 @@ SELECT ride_date, source_file, tpep_pickup_datetime, tpep_dropoff_datetime, rate
       WHEN dk IS NULL OR dk NOT IN (SELECT datetime FROM dim_hour) THEN 'dropoff_hour'
       WHEN rc IS NULL OR rc = {RATE_CODE_SENTINEL} THEN 'rate_code' END AS reason
   FROM (SELECT *, {sql_hour('tpep_pickup_datetime')} AS pk, {sql_hour('tpep_dropoff_datetime')} AS dk,
-               {_SQL_RATE_CODE} AS rc FROM taxi_trips_raw) r
+               {sql_rate_code()} AS rc FROM taxi_trips_raw) r
 ) t WHERE reason IS NOT NULL
 """
 

@@ -105,6 +105,17 @@ def append_by_name(df: DataFrame, table: str) -> None:
     ordered.write.insertInto(table)
 
 
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Write ``df``, in the table's column order, over those partitions of ``table`` that it has rows for."""
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)
+
+
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
     """One row per column of ``table``: column_name, data_type, ordinal from 1."""
     rows = [

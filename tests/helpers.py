@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -16,6 +17,7 @@ TABLES = [
     "zone_lookup_raw",
     "staff_nested",
     "staff_json_files",
+    "dispatch_rides_raw",
 ]
 
 
@@ -28,7 +30,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if v is None or pd.isna(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -49,7 +53,7 @@ def _norm(v):
 def rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

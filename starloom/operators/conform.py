@@ -91,7 +91,7 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 
 def drop_sentinel(df: DataFrame, column: str, value) -> DataFrame:
     """Keep rows whose ``column`` is known and not the sentinel ``value``."""
-    return df.where(F.col(column).isNotNull() & (F.col(column) != F.lit(value)))
+    return df.where(F.coalesce(F.col(column), F.lit(value)) != F.lit(value))
 
 
 def _records(pdf: pd.DataFrame) -> Iterable[dict]:

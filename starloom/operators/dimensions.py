@@ -10,6 +10,7 @@ left to Spark (sort-merge, or adaptive re-planning at run time).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,28 +82,19 @@ def find_orphans(
 ) -> DataFrame:
     """Fact key values that have no dimension row, per declared relation.
 
-    ``relations`` holds ``(fact column, dimension, dimension key)``. The fact is
-    first reduced to one row per key value with a map-side combined count, so
-    the anti-join only sees distinct keys, whatever the fact's size. NULL keys
-    are never orphans. Output: ``fk_column``, ``key_value`` (int) and ``rows``.
+    ``relations`` holds ``(fact column, dimension, dimension key)``. One pass
+    over the fact counts the values of all key columns, combined before the
+    shuffle, so the anti-join only sees distinct keys, whatever the fact's
+    size. NULL keys are never orphans. Output: ``fk_column``, ``key_value``
+    (int) and ``rows``.
     """
-    parts = []
-    for column, dim, dim_key in relations:
-        counts = (
-            fact.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        keys = dim.select(F.col(dim_key).alias("dim_key")).where("dim_key IS NOT NULL").distinct()
-        orphans = counts.join(keys, counts["key_value"] == keys["dim_key"], "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(column).alias("fk_column"),
-                F.col("key_value").cast("int").alias("key_value"),
-                "rows",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = [F.struct(F.lit(c).alias("fk_column"), F.col(c).cast("long").alias("key_value")) for c, _, _ in relations]
+    counts = (
+        fact.select(F.inline(F.array(*values)))
+        .where("key_value IS NOT NULL")
+        .groupBy("fk_column", "key_value")
+        .agg(F.count("*").alias("rows"))
+    )
+    keys = [d.select(F.lit(c).alias("fk_column"), F.col(k).cast("long").alias("key_value")) for c, d, k in relations]
+    orphans = counts.join(reduce(DataFrame.unionByName, keys), ["fk_column", "key_value"], "left_anti")
+    return orphans.select("fk_column", F.col("key_value").cast("int").alias("key_value"), "rows")

@@ -49,6 +49,11 @@ fd AS (SELECT f.*, h.pickup_day, h.datetime AS pickup_hour, h.hour, h.weekday FR
 {body}"""
 
 
+def _summed() -> list[Column]:
+    """Rides and revenue of groups that are already counted."""
+    return [F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")]
+
+
 def trips_by_pickup_zone_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ride counts and revenue per pickup zone, with zone and borough names."""
     daily = _with_day(spark, tables_dir).groupBy("pickup_day", "pickup_location_id").agg(_trips(), _revenue())
@@ -65,10 +70,13 @@ GROUP BY pickup_day, pickup_location_id, z.zone, z.borough""")
 def revenue_by_borough_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly ride counts, revenue and mean fare per pickup borough."""
     h = hours(spark, tables_dir).select("datetime_id", F.col("datetime").alias("pickup_hour"))
-    f = fact(spark, tables_dir)
-    rows = _pickup_names(f.join(h, f["pickup_datetime_id"] == h["datetime_id"]), named_zones(spark, tables_dir))
+    fare = F.col("fare_amount").cast("double")
+    by_id = fact(spark, tables_dir).groupBy("pickup_datetime_id", "pickup_location_id").agg(
+        _trips(), _revenue(), F.sum(fare).alias("fares"), F.count(fare).alias("n_fares")
+    )
+    rows = _pickup_names(by_id.join(h, by_id["pickup_datetime_id"] == h["datetime_id"]), named_zones(spark, tables_dir))
     return rows.groupBy("borough", "pickup_hour").agg(
-        _trips(), _revenue(), F.avg(F.col("fare_amount").cast("double")).alias("mean_fare")
+        *_summed(), F.try_divide(F.sum("fares"), F.sum("n_fares")).alias("mean_fare")
     )
 
 
@@ -293,9 +301,9 @@ def revenue_rollup_borough_zone(spark: SparkSession, tables_dir: str) -> DataFra
     ``grouping()`` tells a rolled-up NULL from a real NULL name, so zones and
     boroughs without a name still form their own groups.
     """
-    rows = _pickup_names(fact(spark, tables_dir), named_zones(spark, tables_dir))
-    rolled = rows.rollup("borough", "zone").agg(
-        _trips(), _revenue(), F.grouping("borough").alias("_gb"), F.grouping("zone").alias("_gz")
+    by_id = fact(spark, tables_dir).groupBy("pickup_location_id").agg(_trips(), _revenue())
+    rolled = _pickup_names(by_id, named_zones(spark, tables_dir)).rollup("borough", "zone").agg(
+        *_summed(), F.grouping("borough").alias("_gb"), F.grouping("zone").alias("_gz")
     )
     level = F.when(F.col("_gb") == 1, "all").when(F.col("_gz") == 1, "borough").otherwise("zone")
     return rolled.select(level.alias("level"), "borough", "zone", "trips", "revenue")
@@ -310,8 +318,9 @@ GROUP BY ROLLUP (z.borough, z.zone)""")
 
 def payment_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride counts and revenue for every payment type and rate code, with subtotals."""
-    cubed = fact(spark, tables_dir).cube("payment_type_id", "rate_code_id").agg(
-        _trips(), _revenue(), F.grouping("payment_type_id").alias("_gp"), F.grouping("rate_code_id").alias("_gr")
+    pairs = fact(spark, tables_dir).groupBy("payment_type_id", "rate_code_id").agg(_trips(), _revenue())
+    cubed = pairs.cube("payment_type_id", "rate_code_id").agg(
+        *_summed(), F.grouping("payment_type_id").alias("_gp"), F.grouping("rate_code_id").alias("_gr")
     )
     return cubed.select(
         (F.col("_gp") == 1).alias("payment_all"),

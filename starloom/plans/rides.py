@@ -112,8 +112,9 @@ def rides_fact(raw: DataFrame, dim_hour: DataFrame, how: str = "inner", keep: Se
     kept = [(name, dtype, name, dtype) for name, dtype in raw.select(*keep).dtypes]
     rides = raw.select(*keep, *_RAW_INPUTS).withColumns(
         {
-            "tpep_pickup_datetime": hour_bucket("tpep_pickup_datetime"),
-            "tpep_dropoff_datetime": hour_bucket("tpep_dropoff_datetime"),
+            # never NULL, or Spark parses each time once more to drop NULLs before the lookup
+            "tpep_pickup_datetime": F.coalesce(hour_bucket("tpep_pickup_datetime"), F.lit("unreadable")),
+            "tpep_dropoff_datetime": F.coalesce(hour_bucket("tpep_dropoff_datetime"), F.lit("unreadable")),
         }
     )
     rides = lookup_key(rides, hours, "tpep_pickup_datetime", "datetime", "datetime_id", "pickup_datetime_id", how)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.text import text_blocks
 from starloom.llm.tokens import WordEncoder
+from starloom.sources.tables import stored
 
 # Lengths summed together before the sums over longer lengths are carried on.
 LENGTHS_PER_BLOCK = 1024
@@ -87,4 +88,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """``context_limits`` of all ``documents``; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return context_limits(length_histogram(spark.read.parquet(f"{tables_dir}/documents.parquet"), path))
+    histogram = length_histogram(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
+    return context_limits(stored(histogram, "token-lengths"))

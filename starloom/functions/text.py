@@ -146,8 +146,10 @@ def name_key(c: Column | str) -> Column:
 
     Unicode NFC, trimmed, inner runs of white space collapsed to one space,
     lower-cased. Spark has no Unicode normaliser, so this is an Arrow-batched
-    pandas UDF; plain ASCII text skips it and stays on the JVM.
+    pandas UDF; it sees NULL for plain ASCII text, whose key
+    is made on the JVM.
     """
     c = _col(c)
     ascii_key = F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
-    return F.when(c.rlike(r"^[\x00-\x7F]*$"), ascii_key).otherwise(_name_key_udf(c))
+    is_ascii = c.rlike(r"^[\x00-\x7F]*$")
+    return F.when(is_ascii, ascii_key).otherwise(_name_key_udf(F.when(~is_ascii, c)))

@@ -55,7 +55,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what is left into training sequences; returns the pieces and their places."""
+    """Pack what is left into training sequences; returns the pieces with their token ids and places."""
     return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over ``documents``; returns the packed pieces."""
+    """All stages over ``documents``; returns the packed pieces with their token ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.tables import stored
@@ -29,7 +29,7 @@ END_ID = 0
 # Pieces of one length that are numbered in one task.
 PIECES_PER_GROUP = 20_000
 
-PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
 
 # (sizes with how often each, number of sequences filled this way)
 Plan = list[tuple[tuple[tuple[int, int], ...], int]]
@@ -52,12 +52,15 @@ def _pieces(tokenizer: str, capacity: int) -> Callable[[Iterable[pa.RecordBatch]
             length = np.minimum(begin + capacity, ends[row]) - begin
             raw = memoryview(stream).cast("B")
             crc = [zlib.crc32(raw[4 * b : 4 * (b + n)]) for b, n in zip(begin.tolist(), length.tolist())]
+            # the pieces follow each other without gaps
+            edges = pa.array(np.append(begin, len(stream)).astype(np.int32))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": block.column("doc_id").take(pa.array(row)),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": length,
+                    "ids": pa.ListArray.from_arrays(edges, pa.array(stream.view("<i4"))),
                     "ids_crc32": np.array(crc, dtype=np.int64),
                 }
             )
@@ -68,9 +71,9 @@ def _pieces(tokenizer: str, capacity: int) -> Callable[[Iterable[pa.RecordBatch]
 def token_pieces(texts: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each text's ids and an end id, cut into pieces of ``capacity`` ids only where it is longer.
 
-    Columns: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and the
-    CRC-32 of the piece's little-endian 32-bit ids. A NULL or empty text is
-    the end id alone. Rows with equal ``doc_id`` stay apart.
+    Columns: ``doc_id``, ``piece`` from 0, ``start``, ``length``, the piece's
+    ``ids`` and their CRC-32 as little-endian 32-bit numbers. A NULL or empty
+    text is the end id alone. Rows with equal ``doc_id`` stay apart.
     """
     ids = F.col("doc_id").cast("long").alias("doc_id")
     return texts.select(ids, "text").mapInArrow(_pieces(tokenizer, capacity), PIECE_COLUMNS)
@@ -170,17 +173,17 @@ def _places(plan: Plan) -> dict[str, np.ndarray]:
     return dict(zip(("size", "rank", "times", "sequence", "offset"), table.T))
 
 
-def _place(places: dict[str, np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (places["size"] << 48) + places["rank"]
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            rank = batch.column("rank").to_numpy()
-            at = np.searchsorted(keys, (length << 48) + rank, side="right") - 1
-            bin_, turn = np.divmod(rank - places["rank"][at], places["times"][at])
-            out = batch.drop_columns(["rank"])
-            out = out.append_column("sequence_id", pa.array(places["sequence"][at] + bin_))
-            yield out.append_column("offset", pa.array(places["offset"][at] + turn * length))
+def _place(places: dict[str, np.ndarray]) -> Callable[[Column, Column], Column]:
+    """Sequence and offset of a piece from its length and its rank among pieces of that length."""
+    keys = (places["size"] << 48) + places["rank"]
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
+        at = np.searchsorted(keys, (length << 48) + rank, side="right") - 1
+        bin_, turn = np.divmod(rank - places["rank"][at], places["times"][at])
+        sequence, offset = places["sequence"][at] + bin_, places["offset"][at] + turn * length
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
     return place
 
@@ -210,16 +213,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         .join(firsts, ["length", "part"])
         .select(*pieces.columns, (F.col("first") + F.col("place")).alias("rank"))
     )
-    schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return ranked.mapInArrow(_place(places), schema)
+    return ranked.withColumn("place", _place(places)("length", "rank")).select(*pieces.columns, "place.*")
 
 
 def pack_texts(texts: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Token pieces of all ``texts`` with their places in packed sequences."""
+    """Token pieces of all ``texts``, with their ids and their places in packed sequences."""
     return pack(stored(token_pieces(texts, tokenizer, capacity), "token-pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All ``documents`` packed; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+    """All ``documents`` packed, with only the checksum of the ids; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
+    return pack_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path).drop("ids")

@@ -53,8 +53,8 @@ def test_packing_restores_every_token(docs, nothing, tokenizer):
         for piece, start in enumerate(range(0, len(ids), 2048)):
             part = ids[start : start + 2048]
             crc = zlib.crc32(b"".join(i.to_bytes(4, "little") for i in part))
-            want[doc_id, piece, start, len(part), crc] += 1
-    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == want
+            want[doc_id, piece, start, len(part), tuple(part), crc] += 1
+    assert Counter((r.doc_id, r.piece, r.start, r.length, tuple(r.ids), r.ids_crc32) for r in got) == want
     sequences = defaultdict(list)
     for r in got:
         sequences[r.sequence_id].append((r.offset, r.length))

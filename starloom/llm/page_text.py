@@ -44,6 +44,12 @@ ASIDE_WORDS = frozenset(
     "share sharing social related recommended newsletter subscribe subscription signup login form".split()
 )
 
+# Words that say where such a part stands or that it is a box, and nothing of what it holds.
+BOX_WORDS = frozenset(
+    "area bar block bottom box container global group inner item left links list main mobile outer panel primary right "
+    "secondary section site slot text top unit wrap wrapper".split()
+)
+
 ARTICLE_ELEMENTS = frozenset(["article", "main"])
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_ELEMENTS = frozenset("script style textarea title noscript iframe".split())
@@ -60,13 +66,18 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _MARK_WORD = re.compile(r"[a-z]+")
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    if name in ASIDE_ELEMENTS:
-        return True
-    if name in ("html", "body") or "=" not in attributes:
+def _marks_aside(attributes: str) -> bool:
+    """Whether a class, id or role is made of aside words alone, or of these and box words.
+
+    ``ad-box`` marks an aside; ``has-sidebar``, ``no-sidebar`` and ``long-form`` do not.
+    """
+    if "=" not in attributes:
         return False
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return not ASIDE_WORDS.isdisjoint(_MARK_WORD.findall(marks))
+    for name in " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().split():
+        words = set(_MARK_WORD.findall(name))
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | BOX_WORDS:
+            return True
+    return False
 
 
 def page_parts(html: str) -> tuple[list[str], list[tuple[str, bool]], bool]:
@@ -74,13 +85,29 @@ def page_parts(html: str) -> tuple[list[str], list[tuple[str, bool]], bool]:
 
     Each block comes with whether it stands in an ``article`` or ``main``
     element. References are decoded and white space in a block is one space.
-    Elements left open end with the one around them.
+    Elements left open end with the one around them. If the page's only
+    article is or lies in an element marked as an aside, and has more text
+    than the rest of the page, the mark is taken to be wrong.
+    """
+    tags, blocks, marked, lost = _parts(html, False)
+    if lost and not marked:
+        _, found, _, _ = _parts(html, True)
+        if sum(len(b) for b, inside in found if inside) > sum(len(b) for b, _ in blocks):
+            return tags, found, True
+    return tags, blocks, marked
+
+
+def _parts(html: str, only_inside: bool) -> tuple[list[str], list[tuple[str, bool]], bool, bool]:
+    """One reading of a page; also tells whether a marked aside hid an article.
+
+    With ``only_inside``, marks of asides count only within an article.
     """
     tags: list[str] = []
     blocks: list[tuple[str, bool]] = []
-    open_: list[tuple[str, bool, bool]] = []
+    open_: list[tuple[str, bool, bool, bool]] = []
     text: list[str] = []
-    aside = inside = marked = False
+    aside = inside = marked = lost = False
+    by_element = False  # within an element that never holds the article
 
     def close_block() -> None:
         if text:
@@ -116,7 +143,7 @@ def page_parts(html: str) -> tuple[list[str], list[tuple[str, bool]], bool]:
             for k in range(len(open_) - 1, -1, -1):
                 if open_[k][0] == name:
                     close_block()
-                    _, aside, inside = open_[k]
+                    _, aside, inside, by_element = open_[k]
                     del open_[k:]
                     break
             continue
@@ -130,14 +157,19 @@ def page_parts(html: str) -> tuple[list[str], list[tuple[str, bool]], bool]:
             at = rest + 1 if rest >= 0 else end
             continue
         if name not in INLINE_ELEMENTS or "=" in found[3]:
-            hidden = _is_aside(name, found[3])
+            never = name in ASIDE_ELEMENTS
+            hidden = never or (
+                name not in ("html", "body", "main") and (inside or not only_inside) and _marks_aside(found[3])
+            )
+            lost = lost or (name in ARTICLE_ELEMENTS and (aside or hidden) and not by_element and not inside)
             article = name in ARTICLE_ELEMENTS and not aside and not hidden
             if hidden or article:
                 close_block()
-            open_.append((name, aside, inside))
+            open_.append((name, aside, inside, by_element))
+            by_element = by_element or never
             aside, inside, marked = aside or hidden, inside or article, marked or article
     close_block()
-    return tags, blocks, marked
+    return tags, blocks, marked, lost
 
 
 def _token(text: str) -> int:

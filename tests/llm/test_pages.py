@@ -49,6 +49,19 @@ def test_main_text(spark):
     assert page_text.main_texts(pages.limit(0)).count() == 0
 
 
+def test_article_in_elements_with_aside_words():
+    """Class names that hold an aside word, or are one, around the article."""
+    for page in (
+        '<article class="long-form"><p>Text</article>',
+        '<div class="has-sidebar"><article><p>Text</article></div>',
+        '<div class="content no-sidebar"><p>Text</div>',
+        '<div class="widget"><p>x</p><main><p>Text<div class="ad">Buy</div></main></div>',
+        '<p>Text</p><div class="related"><article>Two</article></div>',
+    ):
+        _, blocks, marked = page_text.page_parts(page)
+        assert [b for b, inside in blocks if inside or not marked] == ["Text"]
+
+
 def test_license_scan(spark):
     rows = [
         (1, "Some words.\nReleased under the MIT License.\nMore."), (2, "RELEASED  under (the) MIT licence"), (3, None), (4, ""),

@@ -1,12 +1,11 @@
 """Main text of web pages, by deducing the template that a host's pages share.
 
-A token is an element's opening tag or the text of a block. Its occurrence
-vector tells how often it stands on each page of a host; tokens with the same
-vector form an equivalence class. The classes that stand on every page are
-nested into the host's template, and the article is what fills the slots they
-leave. Vectors are compared by a combined hash, so hosts of any size are
-deduced by one aggregation. Elements whose purpose is known (menus, footers,
-forms and the like) are never slots of the article.
+A token is an element's opening tag or the text of a block. A host's template
+is the set of tokens that stand on nearly all of its pages that hold anything,
+so that single empty, broken or differently built pages do not change it. The
+article is what is left of a page without the template's blocks and without
+elements whose purpose is known (menus, footers, forms and the like). Tokens
+are counted by one aggregation, for hosts of any size.
 """
 
 from __future__ import annotations
@@ -28,6 +27,12 @@ from starloom.sources.tables import stored
 # Pages from which a host's template is deduced; fewer may share an article by chance.
 LEAST_PAGES = 10
 
+# Share of a host's pages with content on which a token of the template stands.
+LEAST_SUPPORT = 0.9
+
+# Stands for a page with any content.
+ANY_CONTENT = ""
+
 # Elements that never hold the article.
 ASIDE_ELEMENTS = frozenset(
     "head nav header footer aside form menu dialog button select option label fieldset "
@@ -176,46 +181,42 @@ def _token(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Part of each token's occurrence vector on its host: pages with it, and a hash of which and how often."""
+def _supports(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many of a host's pages each token stands, for a part of the pages."""
     for block in text_blocks(batches, "html"):
-        vectors: dict[tuple[str, int], list[int]] = {}
-        for page, host, html in zip(*(block.column(c).to_pylist() for c in ("page_id", "host", "html"))):
+        pages: Counter[tuple[str, str]] = Counter()
+        for host, html in zip(*(block.column(c).to_pylist() for c in ("host", "html"))):
             tags, blocks, _ = page_parts(html or "")
-            for token, n in Counter([*tags, *(b for b, _ in blocks)]).items():
-                seen = vectors.setdefault((host, _token(token)), [0, 0])
-                seen[0] += 1
-                seen[1] ^= _token(f"{page} {n}")
+            if tags or blocks:
+                pages.update((host, token) for token in {ANY_CONTENT, *tags, *(b for b, _ in blocks)})
         yield pa.RecordBatch.from_pydict(
             {
-                "host": pa.array([k[0] for k in vectors], pa.string()),
-                "token": pa.array([k[1] for k in vectors], pa.int64()),
-                "n_pages": pa.array([v[0] for v in vectors.values()], pa.int64()),
-                "vector": pa.array([v[1] for v in vectors.values()], pa.int64()),
+                "host": pa.array([host for host, _ in pages], pa.string()),
+                "token": pa.array([_token(token) for _, token in pages], pa.int64()),
+                "n_pages": pa.array(pages.values(), pa.int64()),
             }
         )
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Each host's template: ``host`` and ``template``, hashes of the tokens of its page-wide classes.
+    """Each host's template: ``host`` and ``template``, hashes of the tokens on nearly all of its pages.
 
-    ``pages`` has ``page_id``, ``host`` and ``html``. A class of tokens with
-    one vector belongs to the template if it stands on every page. Hosts with
-    fewer than ``LEAST_PAGES`` pages have no template.
+    ``pages`` has ``host`` and ``html``. Pages without content do not count,
+    and hosts with fewer than ``LEAST_PAGES`` others have no template.
     """
-    vectors = pages.where(F.col("host") != "").mapInArrow(_vectors, "host string, token long, n_pages long, vector long")
-    tokens = vectors.groupBy("host", "token").agg(F.sum("n_pages").alias("n_pages"), F.bit_xor("vector").alias("vector"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    classes = (
-        tokens.where(F.col("n_pages") >= LEAST_PAGES)
-        .groupBy("host", "vector", "n_pages")
-        .agg(F.collect_list("token").alias("tokens"))
+    parts = pages.where(F.col("host") != "").mapInArrow(_supports, "host string, token long, n_pages long")
+    tokens = (
+        parts.groupBy("host", "token").agg(F.sum("n_pages").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
     )
+    tokens = stored(tokens, "page-tokens")
+    content = F.col("token") == _token(ANY_CONTENT)
+    sizes = tokens.where(content).select("host", F.col("n_pages").alias("n"))
     return (
-        classes.join(sizes, "host")
-        .where(F.col("n_pages") == F.col("n"))
+        tokens.where(~content)
+        .join(sizes, "host")
+        .where(F.col("n_pages") >= LEAST_SUPPORT * F.col("n"))
         .groupBy("host")
-        .agg(F.flatten(F.collect_list("tokens")).alias("template"))
+        .agg(F.collect_list("token").alias("template"))
     )
 
 
@@ -238,7 +239,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host, _ = host_and_path(F.col("url"))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    templates = stored(host_templates(pages.select("page_id", "host", "html")), "templates")
+    templates = stored(host_templates(pages.select("host", "html")), "templates")
     return (
         pages.join(templates, "host", "left")
         .select("page_id", "url", "html", "template")

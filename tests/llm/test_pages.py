@@ -49,6 +49,14 @@ def test_main_text(spark):
     assert page_text.main_texts(pages.limit(0)).count() == 0
 
 
+def test_template_outlives_odd_pages(spark):
+    """Twenty pages of one build, one of another, and some without html."""
+    html = [f"<div>Read us daily</div><p>Number {k}</p>" for k in range(20)] + ["<h1>Error</h1>", "", None, None, None]
+    pages = spark.createDataFrame([(k, "http://a.com/", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
+    assert [got[k] for k in range(25)] == [*(f"Number {k}" for k in range(20)), "Error", "", "", "", ""]
+
+
 def test_article_in_elements_with_aside_words():
     """Class names that hold an aside word, or are one, around the article."""
     for page in (

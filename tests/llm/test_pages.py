@@ -79,3 +79,20 @@ def test_license_scan(spark):
     got = {(r.doc_id, r.license): r.dice for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert set(got) == {(1, "MIT"), (5, "CC-BY-NC-4.0"), (5, "Apache-2.0")}
     assert all(math.isclose(d, 1.0) for d in got.values())
+
+
+def test_licenses_among_other_words(spark):
+    """Made-up texts with a notice within a line, in comments, and on one line with others."""
+    mit = next(text for name, text in license_scan.LICENSE_TEMPLATES if name == "MIT" and len(text) > 200)
+    words = mit.split(" ")
+    comment = "\n".join("# " + " ".join(words[k : k + 9]) for k in range(0, len(words), 9))
+    rows = [
+        (1, "This is a small tool for files. Released under the MIT License. It runs on every machine we know of."),
+        (2, f"#!/bin/sh\n# A tool of many uses\n{comment}\n# and here begins the code\nset -e\nls | sort | uniq"),
+        (3, f"Some words before it all begins here {mit} Licensed under CC BY 4.0. " + "And many more words after. " * 20),
+        (4, "The licence of this software is not given to the public. " * 5),
+    ]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.n_passages) for r in got) == [
+        (1, "MIT", 1), (2, "MIT", 1), (3, "CC-BY-4.0", 1), (3, "MIT", 1)
+    ]

@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.license_templates import LICENSE_TEMPLATES
+from starloom.llm.license_templates import LICENSE_TEMPLATES, WITH_FURTHER_CLAUSE
 
 LEAST_DICE = 0.8
 
@@ -142,7 +142,7 @@ def scan_licenses(
     whole = _once(bigrams, "best", best).where(F.col("best.dice") >= least).withColumn("whole", F.lit(True))
     within = _notices_within(texts, table, known, least).withColumn("whole", F.lit(False))
     dice, is_whole = F.col("best.dice"), F.col("whole")
-    return (
+    licenses = (
         whole.unionByName(within)
         .groupBy("doc_id", F.col("best.license").alias("license"))
         .agg(
@@ -150,6 +150,10 @@ def scan_licenses(
             F.coalesce(F.nullif(F.count_if(is_whole), F.lit(0)), F.count("*")).alias("n_passages"),
         )
     )
+    for name, further in WITH_FURTHER_CLAUSE.items():
+        has_further = F.max(F.col("license") == further).over(Window.partitionBy("doc_id"))
+        licenses = licenses.withColumn("further", has_further).where((F.col("license") != name) | ~F.col("further")).drop("further")
+    return licenses
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

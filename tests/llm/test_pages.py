@@ -96,3 +96,29 @@ def test_licenses_among_other_words(spark):
     assert sorted((r.doc_id, r.license, r.n_passages) for r in got) == [
         (1, "MIT", 1), (2, "MIT", 1), (3, "CC-BY-4.0", 1), (3, "MIT", 1)
     ]
+
+
+def test_close_licenses_are_told_apart(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+        "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+        "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+    )
+    clause = (
+        "3. Neither the name of the Example Project nor the names of its\ncontributors may be used to endorse or promote products derived "
+        "from this\nsoftware without specific prior written permission.\n"
+    )
+    texts = {
+        "GPL-2.0": gnu.format("program", "General", "2"),
+        "GPL-3.0": gnu.format("program", "General", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General", "2.1"),
+        "AGPL-3.0": gnu.format("program", "Affero General", "3"),
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + clause,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = license_scan.scan_licenses(rows).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(texts))

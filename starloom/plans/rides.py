@@ -27,7 +27,7 @@ from starloom.functions.text import fill_blank, hour_bucket, lenient_int
 from starloom.operators.conform import apply_mapping, drop_sentinel, fill_defaults
 from starloom.operators.dimensions import bounded_broadcast, lookup_key
 from starloom.sources.files import read_ride_csv, read_ride_day, ride_days
-from starloom.sources.tables import append_by_name, create_table_if_missing
+from starloom.sources.tables import append_by_name, create_table_if_missing, replace_partitions
 
 # The 19 header fields of a ride CSV file, in file order.
 RIDE_CSV_COLUMNS = [
@@ -90,6 +90,10 @@ FACT_MAPPING = [
 FACT_COLUMNS = [(dst, dst_type) for _, _, dst, dst_type in FACT_MAPPING]
 FACT_COLUMN_NAMES = [name for name, _ in FACT_COLUMNS]
 
+# Partition column with the name of a load, such as a day folder or a batch of
+# files. A load that runs again replaces its own rows.
+LOAD_ID = "load_id"
+
 _RAW_INPUTS = [src for src, _, _, _ in FACT_MAPPING if not src.endswith("_datetime_id")] + [
     "tpep_pickup_datetime",
     "tpep_dropoff_datetime",
@@ -168,6 +172,11 @@ def create_fact_table(spark: SparkSession, table: str) -> None:
     create_table_if_missing(spark, table, FACT_COLUMNS)
 
 
+def create_load_table(spark: SparkSession, table: str) -> None:
+    """Create the fact table for loads that never repeat: partitioned by ``LOAD_ID``, the load a row came with."""
+    create_table_if_missing(spark, table, [*FACT_COLUMNS, (LOAD_ID, "string")], partitioned_by=[LOAD_ID])
+
+
 def load_rides_day(spark: SparkSession, root: str, day: str, dim_hour: DataFrame, table: str) -> DataFrame:
     """Load one day folder of ride CSV files into ``table`` and return its fact rows."""
     fact = rides_fact(read_ride_day(spark, root, day), dim_hour)
@@ -187,18 +196,22 @@ def backfill_rides(
 
     Days come from the folder listing. ``log_table`` records loaded days; days
     already there are skipped, so a rerun adds nothing. All new days load in
-    one job: the day filter prunes folders, the fact plan is map-only, and one
-    append writes the result. Returns the days loaded by this call.
+    one job: the day filter prunes folders and the fact plan is map-only. Each
+    day's rows replace the partition of that day before the log names it, so a
+    backfill stopped at any point can run again. Returns the days loaded by
+    this call.
     """
     raw = read_ride_csv(spark, root)
-    create_fact_table(spark, table)
+    create_load_table(spark, table)
     create_table_if_missing(spark, log_table, [("ride_date", "string")])
     done = {r.ride_date for r in spark.table(log_table).distinct().collect()}
     new_days = [d for d in ride_days(raw) if d not in done]
     if not new_days:
         return []
     fresh = raw.where(F.col("ride_date").isin([F.lit(d).cast("date") for d in new_days]))
-    append_by_name(rides_fact(fresh, dim_hour), table)
+    facts = rides_fact(fresh, dim_hour, keep=["ride_date"])
+    load_id = F.concat(F.lit("day-"), F.col("ride_date").cast("string")).alias(LOAD_ID)
+    replace_partitions(facts.select(*FACT_COLUMN_NAMES, load_id), table)
     append_by_name(spark.createDataFrame([(d,) for d in new_days], "ride_date string"), log_table)
     return new_days
 

@@ -17,12 +17,14 @@ files a trigger takes.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import decimal_float, format_timestamp, lenient_int, parse_wall_clock
-from starloom.plans.rides import FACT_COLUMNS, RIDE_CSV_COLUMNS, create_fact_table, rides_fact
-from starloom.sources.tables import append_by_name
+from starloom.plans.rides import FACT_COLUMNS, LOAD_ID, RIDE_CSV_COLUMNS, create_load_table, rides_fact
+from starloom.sources.tables import replace_partitions
 
 RIDE_SCHEMA = ", ".join(f"{c} string" for c in RIDE_CSV_COLUMNS)
 
@@ -70,26 +72,22 @@ def load_fact_incrementally(
 ) -> None:
     """Load every ride file not yet loaded into fact ``table``, then stop.
 
-    Each new file's rows go through the fact load (a stream-static join with
-    the broadcast hour dimension) and are appended as a batch load appends
-    them, so both kinds of load can share the table. Run it again later and
-    only files landed since are read. A batch is marked once it is appended
-    and not appended again on a restart; only a stop between the append and
-    its mark would repeat that batch.
+    Each new file's rows go through the fact load, a stream-static join with
+    the hour dimension. Run it again later and only files landed since are
+    read. The rows of a batch form one partition, named by the stream's id and
+    the batch's number: a batch that was stopped, before or after its rows
+    were written, runs again with the same files and replaces its own rows.
+    ``backfill_rides`` writes the same kind of table, so both can share one.
     """
-    create_fact_table(spark, table)
+    create_load_table(spark, table)
     rides = ride_file_stream(spark, root, root, files_per_trigger).drop("source_file", "landed_at")
     fact = rides_fact(rides, dim_hour).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS])
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        mark = session._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/appended/{batch_id}")
-        files = mark.getFileSystem(session._jsc.hadoopConfiguration())
-        if not files.exists(mark):
-            append_by_name(batch, table)
-            files.mkdirs(mark)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        replace_partitions(batch.withColumn(LOAD_ID, F.lit(f"stream-{stream}-{batch_id}")), table)
 
-    _run(fact.writeStream.outputMode("append").foreachBatch(append), checkpoint)
+    _run(fact.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def dedup_lines(spark: SparkSession, root: str, base: str, out: str, checkpoint: str) -> DataFrame:
@@ -128,11 +126,13 @@ def _batch_path(folder: str, batch_id: int) -> str:
 
 
 def _latest_pickup(spark: SparkSession, state: str, batch_id: int) -> str | None:
-    """The latest pickup that earlier batches stored, as text, which no time zone alters."""
+    """The latest pickup of all earlier batches, as text, which no time zone alters.
+
+    Each batch stores the latest so far, so only the one before is read.
+    """
     if batch_id == 0:
         return None
-    stored = spark.read.parquet(state)
-    return stored.where(F.col("batch_id") < batch_id).agg(F.max("latest").cast("string")).first()[0]
+    return spark.read.parquet(_batch_path(state, batch_id - 1)).select(F.col("latest").cast("string")).first()[0]
 
 
 def watermarked_rides(
@@ -149,7 +149,7 @@ def watermarked_rides(
     A row is late when its pickup is before its file's watermark: the latest
     pickup of all earlier files minus ``delay_hours`` (no watermark for the
     first file). Kept rows go to ``out/kept``, late rows to ``out/late``, one
-    folder per batch id; ``out/state`` stores each batch's latest pickup.
+    folder per batch id; ``out/state`` stores the latest pickup up to each batch.
     Rows whose pickup cannot be read are neither kept nor late. Returns the
     kept and late folders.
     """
@@ -171,8 +171,8 @@ def watermarked_rides(
         late = F.col("watermark").isNotNull() & (F.col("pickup") < F.col("watermark"))
         marked.where(~late).write.mode("overwrite").parquet(_batch_path(kept_dir, batch_id))
         marked.where(late).write.mode("overwrite").parquet(_batch_path(late_dir, batch_id))
-        latest = batch.agg(F.max("pickup").alias("latest"))
-        latest.write.mode("overwrite").parquet(_batch_path(state_dir, batch_id))
+        latest = F.greatest(F.max("pickup"), F.lit(before).cast("timestamp_ntz")).alias("latest")
+        batch.agg(latest).write.mode("overwrite").parquet(_batch_path(state_dir, batch_id))
 
     _run(rows.writeStream.foreachBatch(split), checkpoint)
     return kept_dir, late_dir

@@ -20,13 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import fill_blank, hour_bucket, lenient_int
 from starloom.operators.conform import apply_mapping, drop_sentinel, fill_defaults
 from starloom.operators.dimensions import bounded_broadcast, lookup_key
-from starloom.sources.files import read_ride_csv, read_ride_day, ride_days
+from starloom.sources.files import BROKEN_LINE, read_ride_day, read_ride_lines, ride_days
 from starloom.sources.tables import append_by_name, create_table_if_missing, replace_partitions
 
 # The 19 header fields of a ride CSV file, in file order.
@@ -200,18 +200,30 @@ def backfill_rides(
     day's rows replace the partition of that day before the log names it, so a
     backfill stopped at any point can run again. Returns the days loaded by
     this call.
+
+    Lines whose number of fields is wrong are counted while the facts are
+    written. If there are any, they go to ``<table>_broken_lines``, with the
+    fields that could be read.
     """
-    raw = read_ride_csv(spark, root)
+    lines = read_ride_lines(spark, root, RIDE_CSV_COLUMNS)
     create_load_table(spark, table)
     create_table_if_missing(spark, log_table, [("ride_date", "string")])
     done = {r.ride_date for r in spark.table(log_table).distinct().collect()}
-    new_days = [d for d in ride_days(raw) if d not in done]
+    new_days = [d for d in ride_days(lines) if d not in done]
     if not new_days:
         return []
-    fresh = raw.where(F.col("ride_date").isin([F.lit(d).cast("date") for d in new_days]))
-    facts = rides_fact(fresh, dim_hour, keep=["ride_date"])
+    fresh = lines.where(F.col("ride_date").isin([F.lit(d).cast("date") for d in new_days]))
+    seen = Observation()
+    counted = fresh.observe(seen, F.count(BROKEN_LINE).alias("broken"))
+    facts = rides_fact(counted.where(F.col(BROKEN_LINE).isNull()), dim_hour, keep=["ride_date"])
     load_id = F.concat(F.lit("day-"), F.col("ride_date").cast("string")).alias(LOAD_ID)
     replace_partitions(facts.select(*FACT_COLUMN_NAMES, load_id), table)
+    if seen.get["broken"]:
+        broken_table = f"{table}_broken_lines"
+        columns = [*RIDE_CSV_COLUMNS, BROKEN_LINE]
+        text = [(name, "string") for name in [*columns, LOAD_ID]]
+        create_table_if_missing(spark, broken_table, text, partitioned_by=[LOAD_ID])
+        replace_partitions(fresh.where(F.col(BROKEN_LINE).isNotNull()).select(*columns, load_id), broken_table)
     append_by_name(spark.createDataFrame([(d,) for d in new_days], "ride_date string"), log_table)
     return new_days
 

@@ -24,13 +24,14 @@ from starloom.operators.nested import (
     field_value,
     json_type,
     parse_document,
+    parse_lines,
     parse_object_sequence,
     relationalize,
     table_sizes,
     typed_value,
 )
 from starloom.plans.tables import read_table
-from starloom.sources.tables import new_database
+from starloom.sources.tables import append_by_name, create_table_if_missing, new_database, stored
 
 # The declared schema of a staff record.
 STAFF_SCHEMA = StructType(
@@ -126,6 +127,25 @@ def bad_documents(files: DataFrame) -> DataFrame:
     return parse_document(files).where(F.col("_objects").isNull()).select("path", "landed_at")
 
 
+def load_staff_lines(lines: DataFrame, table: str, broken_table: str, schema: StructType = STAFF_SCHEMA) -> None:
+    """Append the records of JSON Lines to ``table`` and lines that are no JSON object to ``broken_table``.
+
+    ``lines`` holds the ``path`` of each ``line``'s file. Fields outside
+    ``schema`` are ignored, and a value of the wrong JSON type is NULL, so a
+    broken line changes no other row and does not stop the load. Both tables
+    are created if missing.
+    """
+    spark = lines.sparkSession
+    fields = [typed_value(F.col("_object"), f.name, f.dataType).alias(f.name) for f in schema.fields]
+    broken = F.when(F.col("_object").isNull(), F.col("line")).alias("bad_line")
+    parsed = stored(parse_lines(lines).select("path", *fields, broken), "staff-lines")
+    columns = [("path", "string"), *((f.name, f.dataType.simpleString()) for f in schema.fields)]
+    create_table_if_missing(spark, table, columns)
+    create_table_if_missing(spark, broken_table, [("path", "string"), ("bad_line", "string")])
+    append_by_name(parsed.where("bad_line IS NULL").drop("bad_line"), table)
+    append_by_name(parsed.where("bad_line IS NOT NULL").select("path", "bad_line"), broken_table)
+
+
 def staff_json_sequence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every object of every valid landed staff file, with its position."""
     return file_objects(read_table(spark, tables_dir, "staff_json_files"))

@@ -8,11 +8,17 @@ in names or order make the read fail rather than swap values silently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Holds a line whose number of fields is not the header's; NULL for all others.
+BROKEN_LINE = "broken_line"
+
+
 def _csv_reader(spark: SparkSession):
     return (
         spark.read.option("header", True)
@@ -35,6 +41,19 @@ def read_ride_csv(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("ride_date", F.col("ride_date").cast("date"))
 
 
+def read_ride_lines(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """As ``read_ride_csv`` with the given header names, but a broken line does not stop the read.
+
+    It comes as a row of its own with the whole line in ``broken_line``, to be
+    set aside. A file with another header still fails.
+    """
+    schema = ", ".join([*(f"{c} string" for c in columns), f"{BROKEN_LINE} string"])
+    # Lines are judged by all their fields, also where few columns are read.
+    reader = _csv_reader(spark).schema(schema).option("mode", "PERMISSIVE").option("columnPruning", False)
+    df = reader.option("columnNameOfCorruptRecord", BROKEN_LINE).option("basePath", root).csv(root)
+    return df.withColumn("ride_date", F.col("ride_date").cast("date"))
+
+
 def read_ride_day(spark: SparkSession, root: str, day: str) -> DataFrame:
     """The ride CSV files of one day folder, including nested subfolders.
 
@@ -75,6 +94,13 @@ def read_json_lines(spark: SparkSession, root: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("recursiveFileLookup", True).json(root)
 
 
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line under ``root`` that is not blank: its file's ``path`` and the ``line``, unchanged."""
+    lines = spark.read.option("recursiveFileLookup", True).text(root)
+    path = F.col("_metadata.file_path").alias("path")
+    return lines.where(F.col("value").rlike(r"\S")).select(path, F.col("value").alias("line"))
+
+
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``: ``path``, ``body`` (whole text) and
     ``landed_at`` (the file's modification time).

@@ -1,10 +1,10 @@
 """Star-schema joins: surrogate-key lookups, key-list joins, key audits.
 
-Fact tables are large and dimensions are small, so a lookup should ship the
-dimension to every task instead of shuffling the fact. Shipping is only safe
-when the dimension's size is known, so ``bounded_broadcast`` proves a row bound
-with a cheap capped count before it adds the hint; above the bound the join is
-left to Spark (sort-merge, or adaptive re-planning at run time).
+Fact tables are large and dimensions are mostly small. The joins carry no
+hints: Spark knows the size in bytes of both sides from its statistics, ships
+a dimension within ``spark.sql.autoBroadcastJoinThreshold`` to every task, and
+joins a larger one with a shuffle, which adaptive execution may still change
+for a broadcast once the real size is known.
 """
 
 from __future__ import annotations
@@ -15,31 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every task. An hourly
-# calendar for a century is under a million rows; a dimension above this is
-# joined with a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-# Proven row bounds, by the plan's semantic hash, so a dimension read again
-# in the same session is not counted again.
-_PROVEN: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` provably has at most ``max_rows`` rows.
-
-    The proof is ``dim.limit(max_rows + 1).count()``, which stops reading once
-    the bound is passed; it is remembered per plan for the session. Otherwise
-    ``dim`` is returned unhinted and Spark chooses the join (a shuffle join,
-    or a broadcast chosen at run time by adaptive execution).
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _PROVEN[key] else dim
-
-
 def lookup_key(
     fact: DataFrame,
     dim: DataFrame,

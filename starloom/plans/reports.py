@@ -2,8 +2,8 @@
 
 Every report starts from the fact rows (``starloom.plans.tables.fact``), a
 map-only plan over the raw rides. Dimensions (hours, zone names, payment
-types, rate codes) are small and broadcast after a size check, so they join
-without moving fact rows; each report then needs at most one shuffle, for its
+types, rate codes) are small, so Spark broadcasts them and they join without
+moving fact rows; each report then needs at most one shuffle, for its
 own grouping, and that aggregation combines partial results map-side, so a
 zone holding a large share of the rides costs no more than any other.
 
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import format_timestamp, parse_wall_clock
-from starloom.operators.dimensions import bounded_broadcast
 from starloom.plans.rides import RIDES_FACT_SQL
 from starloom.plans.tables import ZONE_NAMES_SQL, fact, hours, named_zones, read_table
 
@@ -133,9 +132,7 @@ SELECT * FROM (
 def payment_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's rides by payment type, with the type's name."""
     counts = _with_day(spark, tables_dir).groupBy("pickup_day", "payment_type_id").agg(_trips())
-    names = bounded_broadcast(
-        read_table(spark, tables_dir, "dim_payment").select(F.col("payment_type_id").alias("_pid"), "payment_type")
-    )
+    names = read_table(spark, tables_dir, "dim_payment").select(F.col("payment_type_id").alias("_pid"), "payment_type")
     day_total = F.sum("trips").over(Window.partitionBy("pickup_day"))
     return (
         counts.join(names, counts["payment_type_id"] == names["_pid"], "left")
@@ -176,9 +173,7 @@ def fare_per_mile_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFram
             "fare_per_mile"
         ),
     )
-    names = bounded_broadcast(
-        read_table(spark, tables_dir, "dim_rate").select(F.col("rate_code_id").alias("_rid"), "rate_code")
-    )
+    names = read_table(spark, tables_dir, "dim_rate").select(F.col("rate_code_id").alias("_rid"), "rate_code")
     return agg.join(names, agg["rate_code_id"] == names["_rid"], "left").select(
         "rate_code_id", "rate_code", "trips", "fare_per_mile"
     )

@@ -4,7 +4,7 @@ Steps, all in one Catalyst plan with no shuffle of the rides:
 
 1. floor pickup and dropoff text to the hour (wall-clock, zone-free);
 2. look up both hours' surrogate keys in the hour dimension, which is
-   broadcast after its size is proven small; an inner lookup drops rides whose
+   broadcast while Spark's statistics call it small; an inner lookup drops rides whose
    hour is not listed and repeats a ride for an hour listed twice;
 3. fill defaults for missing rate code, airport fee, congestion surcharge and
    passenger count;
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import fill_blank, hour_bucket, lenient_int
 from starloom.operators.conform import apply_mapping, drop_sentinel, fill_defaults
-from starloom.operators.dimensions import bounded_broadcast, lookup_key
+from starloom.operators.dimensions import lookup_key
 from starloom.sources.files import BROKEN_LINE, read_ride_day, read_ride_lines, ride_days
 from starloom.sources.tables import append_by_name, create_table_if_missing, replace_partitions
 
@@ -100,11 +100,6 @@ _RAW_INPUTS = [src for src, _, _, _ in FACT_MAPPING if not src.endswith("_dateti
 ]
 
 
-def hour_keys(dim_hour: DataFrame) -> DataFrame:
-    """The hour dimension's (datetime_id, datetime) pairs, broadcast when small."""
-    return bounded_broadcast(dim_hour.select("datetime_id", "datetime"))
-
-
 def rides_fact(raw: DataFrame, dim_hour: DataFrame, how: str = "inner", keep: Sequence[str] = ()) -> DataFrame:
     """Raw ride text to fact rows (the 18 columns of ``FACT_COLUMNS``).
 
@@ -112,7 +107,7 @@ def rides_fact(raw: DataFrame, dim_hour: DataFrame, how: str = "inner", keep: Se
     except those in ``keep``, which come first and unchanged.
     ``how="left"`` keeps rides whose hour is not listed, with NULL keys.
     """
-    hours = hour_keys(dim_hour)
+    hours = dim_hour.select("datetime_id", "datetime")
     kept = [(name, dtype, name, dtype) for name, dtype in raw.select(*keep).dtypes]
     rides = raw.select(*keep, *_RAW_INPUTS).withColumns(
         {
@@ -135,7 +130,7 @@ def judged_rides(raw: DataFrame, dim_hour: DataFrame) -> DataFrame:
     its default, or the sentinel). A ride without a reason yields one fact
     row per pair of dimension rows that list its hours.
     """
-    listed = bounded_broadcast(dim_hour.groupBy(F.col("datetime").alias("_hour")).agg(F.count("*").alias("_times")))
+    listed = dim_hour.groupBy(F.col("datetime").alias("_hour")).agg(F.count("*").alias("_times"))
     rides = raw.withColumns(
         {
             "_pickup": hour_bucket("tpep_pickup_datetime"),

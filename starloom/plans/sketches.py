@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import lenient_int
-from starloom.operators.dimensions import bounded_broadcast, find_orphans
+from starloom.operators.dimensions import find_orphans
 from starloom.plans.tables import fact, hours, read_table
 
 
@@ -96,7 +96,7 @@ def fact_foreign_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose key has no dimension row, per declared key relation."""
     f = fact(spark, tables_dir)
     dim_hour = read_table(spark, tables_dir, "dim_hour")
-    locations = bounded_broadcast(location_ids(read_table(spark, tables_dir, "zone_lookup_raw")))
+    locations = location_ids(read_table(spark, tables_dir, "zone_lookup_raw"))
     relations = [
         ("pickup_datetime_id", dim_hour, "datetime_id"),
         ("dropoff_datetime_id", dim_hour, "datetime_id"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import lenient_int, parse_wall_clock
-from starloom.operators.dimensions import bounded_broadcast
 from starloom.plans.rides import rides_fact, sql_lenient_int
 
 
@@ -61,22 +60,14 @@ def zone_names(zone_lookup_raw: DataFrame) -> DataFrame:
 
 
 def named_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``zone_names`` of the landed zone list, broadcast when provably small."""
-    return bounded_broadcast(zone_names(read_table(spark, tables_dir, "zone_lookup_raw")))
+    """``zone_names`` of the landed zone list."""
+    return zone_names(read_table(spark, tables_dir, "zone_lookup_raw"))
 
 
 def hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hour dimension with its hour parsed and its day, broadcast when small."""
-    dim = read_table(spark, tables_dir, "dim_hour")
-    return bounded_broadcast(
-        dim.select(
-            "datetime_id",
-            "datetime",
-            "hour",
-            "weekday",
-            F.to_date(parse_wall_clock("datetime")).alias("pickup_day"),
-        )
-    )
+    """The hour dimension with its hour parsed and its day."""
+    day = F.to_date(parse_wall_clock("datetime")).alias("pickup_day")
+    return read_table(spark, tables_dir, "dim_hour").select("datetime_id", "datetime", "hour", "weekday", day)
 
 
 # DuckDB: zone and borough names per lenient location id.

@@ -57,13 +57,15 @@ class WordEncoder:
         rest = []
         known, plain, split = self.pieces, _PLAIN.fullmatch, _PIECES.findall
         for k, word in enumerate(words):
-            if self.by_piece and plain(word):
-                ids: list[int] = []
-                for p in split(word.lower()):
+            small = word.lower()
+            pieces = split(small) if self.by_piece and plain(word) else []
+            ids: list[int] = []
+            out.append(ids)
+            # some capitals have small letters outside the ranges of the pieces
+            if sum(map(len, pieces)) == len(small):
+                for p in pieces:
                     ids += known.get(p) or self._piece(p)
-                out.append(ids)
             else:
-                out.append([])
                 rest.append(k)
         for k, e in zip(rest, self.tokenizer.encode_batch([words[k] for k in rest], add_special_tokens=False)):
             out[k] = e.ids

@@ -122,3 +122,78 @@ def test_close_licenses_are_told_apart(spark):
     rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     got = license_scan.scan_licenses(rows).collect()
     assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(texts))
+
+
+def _blocks(html: str) -> list[str]:
+    _, blocks, marked = page_text.page_parts(html)
+    return [b for b, inside in blocks if inside or not marked]
+
+
+def test_running_text_stays_in_one_block():
+    """Made-up pages with links, emphasis and inline adverts within a paragraph."""
+    assert _blocks('<p>Read <a href="x">this</a> now, <em class="k">no</em>thing <span id=q>else</span>.</p><p>Two') == [
+        "Read this now, nothing else.", "Two"
+    ]
+    assert _blocks('<p>Well <span class="ad">Buy <span>this</span> now</span> said.</p>') == ["Well said."]
+    assert _blocks('<p>One <script>x("</p>")</script>line <button>Go</button>only</p>') == ["One line only"]
+    assert _blocks("<b><p>Text</b> more</p>") == ["Text more"]
+
+
+def test_article_header_stays_and_comments_go():
+    page = '<header>Site</header><article><header class="entry-header"><h1>Title</h1></header><p>Text</p>'
+    page += '<div class="article-comments"><p>First!</p></div><footer>Tags</footer></article><div id="user-comments">Second!</div>'
+    assert _blocks(page) == ["Title", "Text"]
+    assert _blocks('<div class="page-header">Site</div><div class="post-header">Title</div><p>Text</p>') == ["Title", "Text"]
+
+
+def test_repeated_rows_keep_their_article(spark):
+    same = "<div>Read us daily</div><p>An article</p><p>of two blocks</p>"
+    rows = [(k, "http://a.com/", same) for k in range(30)] + [(99, "http://a.com/", "<div>Read us daily</div><p>Other</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in page_text.main_texts(pages).where("page_id < 99").collect()} == {
+        "Read us daily\nAn article\nof two blocks"
+    }
+
+
+def _brute_template(htmls: list[str]) -> set[str]:
+    """Classes by full occurrence vectors, each member checked on every page."""
+    pages = [p for p in (page_text.page_parts(h)[0] for h in dict.fromkeys(htmls)) if p]
+    classes: dict[tuple, list[str]] = {}
+    for token in dict.fromkeys(t for p in pages for t in p):
+        vector = tuple(p.count(token) for p in pages)
+        if sum(n > 0 for n in vector) >= page_text.LEAST_SUPPORT * len(pages):
+            classes.setdefault(vector, []).append(token)
+    template = set()
+    for vector, members in classes.items():
+        firsts = [sorted(members, key=list(dict.fromkeys(p)).index) for p, n in zip(pages, vector) if n]
+        place = {m: sum(list(dict.fromkeys(p)).index(m) for p, n in zip(pages, vector) if n) for m in members}
+        usual = sorted(members, key=lambda m: (place[m], page_text._token(m)))
+        for m in members:
+            kept = sum(abs(order.index(m) - usual.index(m)) <= page_text.MOST_MOVED * (len(members) - 1) for order in firsts)
+            if kept >= page_text.LEAST_SUPPORT * len(pages):
+                template.add(m)
+    return template
+
+
+def test_template_equals_full_occurrence_vectors(spark):
+    """Fixed lines, a list of varying length, two marks that change places around each other, and odd pages."""
+    html = []
+    for k in range(24):
+        moving = ["<h2>Left</h2>", "<h2>Right</h2>"][:: 1 if k % 2 else -1]
+        items = "".join(f"<li>item {k} {j}</li>" for j in range(k % 4))
+        double = "<h6>Left</h6><h6>Right</h6>" if k % 3 else ""
+        html.append(f"<h4>News of the day</h4><ul>{items}</ul>{''.join(moving)}{double}<p>Number {k}</p><h5>Read on</h5>")
+    html += [html[3], "<p>Error</p>", "", None]
+    pages = spark.createDataFrame([("a.com", h) for h in html], "host string, html string")
+    template = set(page_text.host_templates(pages).first().template)
+    want = _brute_template([h for h in html if h])
+    assert template == {page_text._token(t) for t in want}
+    assert {"News of the day", "Read on", "<h4>", "<h5>"} <= want
+    assert not {"Left", "Right", "<li>", "<h6>"} & want
+
+
+def test_members_must_keep_their_place_and_nest():
+    assert page_text.tokens_in_order([1, 2, 3, 4, 5], [[1, 4, 5], [2, 3]]) == [1, 4, 5, 2, 3]
+    assert page_text.tokens_in_order([1, 2, 3, 4, 5], [[1, 3, 5], [2, 4]]) == [1, 3, 5]
+    assert page_text.tokens_in_order([5, 1, 2, 3, 4], [[1, 2, 3, 4, 5]]) == [1, 2, 3, 4]
+    assert page_text.tokens_in_order([2, 1], [[1, 2], [7]]) == []

@@ -68,15 +68,11 @@ def staff_table_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_sizes(relationalize(_nested(spark, tables_dir)))
 
 
-def write_linked_tables(spark: SparkSession, tables: dict[str, DataFrame], buckets: int = 8) -> str:
-    """Write ``root`` and ``root_jobs`` to a new database, bucketed by their link.
-
-    Both tables are bucketed (and sorted) on the id that links them, so the
-    join that puts them back together needs no shuffle. Returns the database.
-    """
+def write_linked_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
+    """Write ``root`` and ``root_jobs``, linked by their ids, to a new database and return its name."""
     db = new_database(spark, "staff")
-    tables["root"].write.bucketBy(buckets, "_id").sortBy("_id").saveAsTable(f"{db}.root")
-    tables["root_jobs"].write.bucketBy(buckets, "_parent_id").sortBy("_parent_id").saveAsTable(f"{db}.root_jobs")
+    for name in ("root", "root_jobs"):
+        tables[name].write.saveAsTable(f"{db}.{name}")
     return db
 
 

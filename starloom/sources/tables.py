@@ -47,15 +47,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written once to a new shared folder and read back.
 
     What follows neither computes ``df`` again nor depends on the executors
-    that computed it. The folder is removed when the session's JVM ends.
+    that computed it. With ``partition_by``, rows of each value of that column
+    get a folder of their own. The folder is removed when the session's JVM ends.
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)

@@ -160,3 +160,33 @@ def test_files_larger_than_a_variant_parse(spark, tmp_path):
     (tmp_path / "large.json").write_text(one * 140 + '{"firstName": "B"}')
     files = spark.read.text(str(tmp_path), wholetext=True).selectExpr("'large' AS path", "value AS body")
     assert staff.file_objects(files).where("firstName IS NOT NULL").count() == 141
+
+
+def test_deep_records_split_in_one_pass(spark):
+    """Arrays in structs, in arrays and of plain values, with NULLs at every level."""
+    schema = "k string, a struct<b:int,list:array<struct<x:int,y:array<string>>>>, plain array<int>, `odd name` string"
+    rows = [
+        ("r1", (1, [(10, ["p", None]), None, (11, None)]), [5, None], "t"), ("r2", None, None, None), ("r3", (None, []), [], "u"),
+    ]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    tables = relationalize(df, "rec", key="k")
+    got = {name: sorted((tuple(r) for r in t.collect()), key=repr) for name, t in tables.items()}
+    assert got == {
+        "rec": [("r1", 1, "t"), ("r2", None, None), ("r3", None, "u")],
+        "rec_a_list": [("r1/0", "r1", 0, 10), ("r1/1", "r1", 1, None), ("r1/2", "r1", 2, 11)],
+        "rec_a_list_y": [("r1/0/0", "r1/0", 0, "p"), ("r1/0/1", "r1/0", 1, None)],
+        "rec_plain": [("r1/0", "r1", 0, 5), ("r1/1", "r1", 1, None)],
+    }
+    assert tables["rec"].columns == ["_id", "a_b", "odd name"]
+    assert reads.value == len(rows)
+    assert all(t.count() == 0 for t in relationalize(df.limit(0), "rec", key="k").values())
+    clash = spark.createDataFrame([], "a struct<b:int>, a_b int")
+    with pytest.raises(ValueError, match="twice"):
+        relationalize(clash)

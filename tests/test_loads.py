@@ -17,6 +17,7 @@ from tests.helpers import assert_same, duck
 
 CASES = [
     (ride_changes.rides_fact_apply_changes, ride_changes.RIDES_FACT_APPLY_CHANGES_SQL),
+    (ride_changes.rides_fact_history, ride_changes.RIDES_FACT_HISTORY_SQL),
     (load_runs.fact_load_run_report, load_runs.FACT_LOAD_RUN_REPORT_SQL),
     (shared_rides.shareable_rides_by_zone_day, shared_rides.SHAREABLE_RIDES_SQL),
 ]
@@ -45,6 +46,44 @@ def test_changes_apply_again_without_effect(spark, data_dir):
     assert aside and not aside & {r.ride_id for r in before}
 
 
+def _files(spark, table: str) -> set[str]:
+    return {r[0] for r in spark.table(table).select(F.input_file_name()).distinct().collect()}
+
+
+def test_few_messages_rewrite_few_partitions(spark, data_dir):
+    """Ten rides are cancelled after all messages; one partition holds no other ride."""
+    messages = spark.read.parquet(f"{data_dir}/odd/dispatch_rides_raw.parquet")
+    dim_hour = _tables(spark, data_dir)[1]
+    database = new_database(spark, "dispatch_few")
+    fact = f"{database}.rides_fact"
+    ride_changes.apply_ride_changes(messages, dim_hour, database)
+    before, files = spark.table(fact).collect(), _files(spark, fact)
+    alone = min({r.part for r in before}, key=[r.part for r in before].count)
+    gone = {r.ride_id for r in before if r.part == alone} | {r.ride_id for r in before[:10]}
+    last = messages.where(F.col("ride_id").isin(list(gone))).withColumn("cancelled", F.lit(True))
+    ride_changes.apply_ride_changes(last.withColumn("sent_at", F.lit("2030-01-01").cast("timestamp")), dim_hour, database)
+    after = {r.ride_id for r in spark.table(fact).collect()}
+    assert after == {r.ride_id for r in before} - gone
+    kept = len(files & _files(spark, fact))
+    assert len(files) - len({r.part for r in before if r.ride_id in gone}) == kept > 0
+
+
+def test_history_gives_the_table_as_of_any_moment(spark, data_dir):
+    messages = spark.read.parquet(f"{data_dir}/odd/dispatch_rides_raw.parquet")
+    dim_hour = _tables(spark, data_dir)[1]
+    history = ride_changes.ride_history(messages, dim_hour).cache()
+    for share in (0.3, 0.8):
+        moment = messages.selectExpr(f"percentile_approx(unix_micros(sent_at), {share})").first()[0]
+        until = F.timestamp_micros(F.lit(moment))
+        database = new_database(spark, "as_of")
+        ride_changes.apply_ride_changes(messages.where(F.col("sent_at") <= until), dim_hour, database)
+        want = spark.table(f"{database}.rides_fact").drop("part")
+        held = history.where((F.col("valid_from") <= until) & (F.col("valid_to").isNull() | (F.col("valid_to") > until)))
+        got = held.drop("valid_from", "valid_to")
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+
+
 def test_runs_load_once_and_again_only_when_stopped(spark, data_dir):
     raw, dim_hour = _tables(spark, data_dir)
     database = new_database(spark, "runs_test")

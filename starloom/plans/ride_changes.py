@@ -54,7 +54,7 @@ def _as_messages(latest: DataFrame) -> DataFrame:
 
 
 # Partitions of each table, by a hash of the ride.
-PARTS = 256
+PARTS = 64
 
 
 def _part() -> Column:
@@ -70,9 +70,11 @@ def _replace_parts(df: DataFrame, table: str, parts: list[int]) -> None:
     kept = stored(df.select("*", _part()), "ride-changes")
     create_table_if_missing(spark, table, kept.dtypes, partitioned_by=["part"])
     replace_partitions(kept.hint("rebalance", "part"), table)
-    filled = {r.part for r in kept.select("part").distinct().collect()}
-    for part in set(parts) - filled:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (part = {part})")
+    filled = {f"part={r.part}" for r in kept.select("part").distinct().collect()}
+    present = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    emptied = sorted(present.intersection(f"part={part}" for part in parts) - filled)
+    if emptied:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(f'PARTITION ({part})' for part in emptied)}")
 
 
 def _agreed(latest: DataFrame, dim_hour: DataFrame, keep: list[str]) -> DataFrame:

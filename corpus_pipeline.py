@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on every document
 that the stage before it kept. ``run`` writes each stage's result to the
 session's shared folder and reads it back for the next.
+
+Stages tell rows apart by a hash of id and text, so a missing or shared
+``doc_id`` neither drops nor merges documents. NULL and empty texts go in the
+first stage, for want of words; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,27 +24,42 @@ from starloom.llm.shingle_join import near_duplicates
 from starloom.sources.tables import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which only rows with the same id and text share."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _as_ids(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = judge_quality(stored(text_traits(docs), "text-traits"))
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    keyed = _keyed(docs)
+    judged = judge_quality(stored(text_traits(_as_ids(keyed)), "text-traits"))
+    kept = judged.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").drop("_row")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates."""
-    classes = near_duplicates(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each class of near-duplicates, and one of repeated rows."""
+    keyed = _keyed(docs)
+    classes = near_duplicates(_as_ids(keyed)).where(F.col("doc_id") == F.col("class_id"))
+    kept = classes.select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that stand elsewhere too; a document of which nothing is left goes."""
-    kept = cut_repeats(identified(docs)).select("doc_id", "text_key", F.col("kept_text").alias("_kept"))
-    changed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit("")))).join(
-        kept.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"], "left"
-    )
-    text = F.coalesce("_kept", "text")
+    """Cut passages that stand elsewhere too, from all places; a document of which nothing is left goes.
+
+    A passage that several documents share is boilerplate, so no copy stays.
+    """
+    keyed = _keyed(docs)
+    changes = cut_repeats(identified(_as_ids(keyed)))
+    kept = changes.select(F.col("doc_id").alias("_row"), F.col("kept_text").alias("_kept")).dropDuplicates(["_row"])
+    changed = keyed.join(kept, "_row", "left")
     return (
-        changed.withColumn("text", text)
+        changed.withColumn("text", F.coalesce("_kept", "text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .where(F.col("_kept").isNull() | (F.trim("_kept") != ""))
         .select(*docs.columns)
@@ -49,9 +68,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
+    keyed = _keyed(docs)
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = find_benchmark_passages(docs, benchmark).where(F.size("hits") > 0)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    found = find_benchmark_passages(_as_ids(keyed), benchmark).where(F.size("hits") > 0)
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

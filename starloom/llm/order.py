@@ -1,4 +1,4 @@
-"""Rows of a table numbered in a global order, without bringing them into one task."""
+"""Telling the rows of a table apart: places in a global order, and ids for documents without one."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from starloom.sources.tables import stored
 
 
+def own_id() -> Column:
+    """A document's ``doc_id``; where it is NULL, a number of 2**62 or more made from its text."""
+    of_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    return F.coalesce(F.col("doc_id").cast("long"), of_text)
+
+
 def placed(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """``rows``, stored in ``order``, with their ``place`` in it, counted from 0.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.groups import bundled, cells
+from starloom.llm.order import own_id
 from starloom.llm.text import SliceHashes, flat_ranges, text_blocks, text_bytes
 from starloom.sources.tables import stored
 
@@ -312,22 +313,31 @@ def cut_repeats(texts: DataFrame) -> DataFrame:
 
 
 def identified(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` (empty for NULL) and its hash ``text_key``, which tell rows apart."""
+    """``text`` (empty for NULL), with ``doc_id`` (see ``own_id``) and the text's hash ``text_key`` to tell rows apart."""
     text = F.coalesce("text", F.lit(""))
-    return texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return texts.select(own_id().alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What repeated passages take from each of the ``documents``, and a digest of what is left."""
-    texts = identified(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return repeats_report(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def repeats_report(documents: DataFrame) -> DataFrame:
+    """For each row the bytes of its text, those removed, their stretches, and SHA-256 of what is left.
+
+    Rows without a ``doc_id`` count like all others.
+    """
+    texts = identified(documents)
     changes = cut_repeats(texts).select(
         "doc_id", "text_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+    given = F.when(F.col("doc_id") < 2**62, F.col("doc_id")).alias("given_id")
     whole = texts.select(
-        "doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("_all")
+        given, "doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("_all")
     )
     return whole.join(changes.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"], "left").select(
-        "doc_id",
+        F.col("given_id").alias("doc_id"),
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"),

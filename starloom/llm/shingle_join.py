@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.groups import bundled, cells
+from starloom.llm.order import own_id
 from starloom.llm.text import flat_ranges, mix, row_keys, shingles, text_blocks
 from starloom.operators.graph import connected_components
 from starloom.sources.tables import stored
@@ -72,7 +73,7 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r, s in zip(filled.tolist(), sketch):
             whole[r] = s.tobytes()
         yield pa.RecordBatch.from_pydict(
-            {"doc_id": block.column("doc_id"), "node": _signed(words), "sketch": pa.array(whole, pa.binary())}
+            {"doc_id": block.column("doc_id"), "given_id": block.column("given_id"), "node": _signed(words), "sketch": pa.array(whole, pa.binary())}
         )
 
 
@@ -240,11 +241,13 @@ def near_duplicates(
     and ``class_id`` its least ``doc_id``. ``n_links`` counts the other
     different texts linked with the row's text, ``n_copies`` the rows with the
     very same words, itself included. A NULL text, or one without words, is a
-    class of its own. Rows may share a ``doc_id``; each gets its result.
+    class of its own. Rows may share a ``doc_id``; each gets its result. Rows
+    without one count as the last of their class, which if it has no others is
+    named by a number made from its text.
     """
-    ids = F.col("doc_id").cast("long").alias("doc_id")
-    texts = texts.select(ids, "text")
-    sketched = stored(texts.mapInArrow(_sketches, "doc_id long, node long, sketch binary"), "sketches")
+    given = F.col("doc_id").cast("long").alias("given_id")
+    texts = texts.select(own_id().alias("doc_id"), given, "text")
+    sketched = stored(texts.mapInArrow(_sketches, "doc_id long, given_id long, node long, sketch binary"), "sketches")
     filled = sketched.where(F.col("sketch").isNotNull())
     copies = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     distinct = stored(
@@ -273,10 +276,10 @@ def near_duplicates(
     least = of_text.groupBy("component").agg(F.min("first_id").alias("class_id"))
     known = of_text.join(least, "component").select("node", "class_id", "n_links", "n_copies")
     return (
-        sketched.select("doc_id", F.when(F.col("sketch").isNotNull(), F.col("node")).alias("node"))
+        sketched.select("doc_id", "given_id", F.when(F.col("sketch").isNotNull(), F.col("node")).alias("node"))
         .join(known, "node", "left")
         .select(
-            "doc_id",
+            F.col("given_id").alias("doc_id"),
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("n_copies", F.lit(1)).alias("n_copies"),

@@ -8,12 +8,13 @@ encodes only the new ones.
 
 from __future__ import annotations
 
+import gc
 import re
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from starloom.llm.text import WORD_BYTES, SliceHashes, flat_ranges, runs, text_bytes
 
@@ -23,9 +24,14 @@ POOL_IDS = 8_000_000
 
 # Runs that a lower-casing splitter makes of a word without apostrophes, if it
 # holds ASCII and Latin letters only; other words go through the tokenizer whole.
-_PIECES = re.compile("[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[!-/:-@\\[-`{-~]+")
-_PLAIN = re.compile("(?!.*(?:'|<\\|))[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
-_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+_PIECES = re.compile("[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[!-/:-@\\[-`{-~]+|\n")
+# Some capitals, such as the schwa, have small letters outside the ranges of the pieces.
+_LATIN = "".join(c for c in map(chr, range(0xC0, 0x250)) if len(c.lower()) == 1 and _PIECES.fullmatch(c.lower()))
+_PLAIN = re.compile(f"(?!.*(?:'|<\\|))[!-~{_LATIN}]+")
+
+# How byte-level models write bytes: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = dict(zip(sorted(set(range(256)) - set(_PRINTABLE)), range(0x100, 0x200)))
 _PROBE = "Ab1,,c2!xÉß"
 
 
@@ -47,29 +53,27 @@ class WordEncoder:
         self.pool = np.zeros(0, dtype=np.uint32)
 
     def _piece(self, piece: str) -> list[int]:
-        mapped = piece if piece.isascii() else _BYTES.pre_tokenize_str(piece)[0][0]
+        mapped = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTES)
         ids = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(mapped)]
         return ids
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         """Ids of each word. Plain words skip the tokenizer's own normaliser and splitter."""
-        out: list[list[int]] = []
-        rest = []
-        known, plain, split = self.pieces, _PLAIN.fullmatch, _PIECES.findall
-        for k, word in enumerate(words):
-            small = word.lower()
-            pieces = split(small) if self.by_piece and plain(word) else []
-            ids: list[int] = []
-            out.append(ids)
-            # some capitals have small letters outside the ranges of the pieces
-            if sum(map(len, pieces)) == len(small):
-                for p in pieces:
-                    ids += known.get(p) or self._piece(p)
+        is_plain = [self.by_piece and _PLAIN.fullmatch(word) is not None for word in words]
+        known = self.pieces
+        plain: list[list[int]] = []
+        ids: list[int] = []
+        # all plain words are split at once; a line feed ends each
+        for piece in _PIECES.findall("\n".join([*compress(words, is_plain), ""]).lower()):
+            if piece == "\n":
+                plain.append(ids)
+                ids = []
             else:
-                rest.append(k)
-        for k, e in zip(rest, self.tokenizer.encode_batch([words[k] for k in rest], add_special_tokens=False)):
-            out[k] = e.ids
-        return out
+                ids += known.get(piece) or self._piece(piece)
+        others = [word for word, skip in zip(words, is_plain) if not skip]
+        rest = iter(self.tokenizer.encode_batch(others, add_special_tokens=False))
+        quick = iter(plain)
+        return [next(quick) if skip else next(rest).ids for skip in is_plain]
 
     def _word_numbers(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """For each word its place among the encoded words, which gain the new ones."""
@@ -99,7 +103,14 @@ class WordEncoder:
             self._reset()
         data, starts = text_bytes(texts)
         begin, end = runs(WORD_BYTES[data], starts)
-        number = self._word_numbers(data, begin, end)
+        # new words make many small lists and no cycles; collections would only scan them again and again
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            number = self._word_numbers(data, begin, end)
+        finally:
+            if collects:
+                gc.enable()
         count = self.count[number] if len(number) else np.zeros(0, dtype=np.int64)
         upto = np.concatenate([[0], np.cumsum(count)])
         of_text = np.diff(upto[np.searchsorted(begin, starts)])

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import hours, load_runs, ride_changes, shared_rides
+from starloom.plans import cab_supply, hours, load_runs, ride_changes, shared_rides
 from starloom.plans.rides import RIDES_FACT_SQL, judged_rides, rides_fact
 from starloom.plans.warehouse import load_fact_warehouse, read_fact_warehouse
 from starloom.sources.jdbc import append_whole
@@ -20,6 +20,7 @@ CASES = [
     (ride_changes.rides_fact_history, ride_changes.RIDES_FACT_HISTORY_SQL),
     (load_runs.fact_load_run_report, load_runs.FACT_LOAD_RUN_REPORT_SQL),
     (shared_rides.shareable_rides_by_zone_day, shared_rides.SHAREABLE_RIDES_SQL),
+    (cab_supply.zone_cabs_needed, cab_supply.ZONE_CABS_NEEDED_SQL),
 ]
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import (
@@ -205,10 +207,9 @@ def test_near_duplicates_of_nothing(nothing):
     assert shingle_join.near_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize("common", [language_model.COMMON_WORDS, 4])
-def test_language_model(spark, docs, common, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
-    training = docs.where("doc_id % 5 != 0")
+@pytest.mark.parametrize("bucket_tokens", [language_model.BUCKET_TOKENS, 400])
+def test_language_model(spark, docs, bucket_tokens, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket_tokens)
     tokens = [(r[0], [*WORD.findall((r[1] or "").translate(LOWER)), None]) for r in rows()]
     seen = Counter(t for doc_id, own in tokens if doc_id % 5 for t in own)
     n, v = sum(seen.values()), len(seen)
@@ -216,12 +217,24 @@ def test_language_model(spark, docs, common, monkeypatch):
         (doc_id, len(own), sum(t in seen for t in own), sum(math.log10((seen[t] + 0.1) / (n + 0.1 * (v + 1))) for t in own))
         for doc_id, own in tokens
     )
-    got = language_model.score_texts(training, docs).collect()
+    got = language_model.score_texts(docs, F.expr("doc_id % 5 != 0")).collect()
     for r, w in zip(sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in got), want):
         assert r[:3] == w[:3] and math.isclose(r[3], w[3], rel_tol=1e-9)
     held = [r for r in got if r.doc_id % 5 == 0]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_heeds_the_words_before(spark):
+    pick = random.Random(4)
+    follows = {"red": "house", "old": "river", "big": "table"}
+    training = [" ".join(f"{a} {follows[a]}" for a in pick.choices(list(follows), k=40)) for _ in range(50)]
+    asked = ["red house", "old house", "red so house", "red house red house"]
+    texts = spark.createDataFrame([(k, t) for k, t in enumerate(asked + training)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(texts, F.col("doc_id") >= len(asked)).collect()}
+    assert score[0] > score[1] + 1
+    assert score[3] - score[0] > math.log10(1 / 3) - 0.3
+
+
 def test_language_model_without_texts(nothing, docs):
-    assert language_model.score_texts(nothing, docs).where("n_known = 0").count() == len(rows())
+    assert language_model.score_texts(docs, F.lit(False)).where("n_known = 0").count() == len(rows())
+    assert language_model.score_texts(nothing, F.lit(True)).count() == 0

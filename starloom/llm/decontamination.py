@@ -33,7 +33,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 _LANE_BYTES = 2048
-_SHIFT_BITS = 18
+
+# The shift table has two places for each block of the test strings, within these powers of two.
+_LEAST_BITS, _MOST_BITS = 18, 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,18 +64,19 @@ class StringSearch:
         self.shortest = min(map(len, strings))
         self.block = min(8, self.shortest)
         self.mask = np.uint64((1 << (8 * self.block)) - 1)
-        self.shifts = np.full(1 << _SHIFT_BITS, self.shortest - self.block + 1, dtype=np.int64)
+        self.bits = min(max((len(strings) * self.shortest).bit_length() + 1, _LEAST_BITS), _MOST_BITS)
+        self.shifts = np.full(1 << self.bits, self.shortest - self.block + 1, dtype=np.int32)
+        starts = np.frombuffer(b"".join(s[: self.shortest] for s in strings) + bytes(8), dtype=np.uint8)
+        for at in range(self.block, self.shortest + 1):
+            # the block that ends here in every string; a later one overwrites the shift with a smaller one
+            here = np.ndarray(len(strings), dtype="<u8", buffer=starts, offset=at - self.block, strides=(self.shortest,))
+            self.shifts[self._slot(here & self.mask)] = self.shortest - at
         self.buckets: dict[int, list[bytes]] = defaultdict(list)
-        for s in strings:
-            for at in range(self.block, self.shortest + 1):
-                value = int.from_bytes(s[at - self.block : at], "little")
-                slot = int(self._slot(np.array([value], dtype=np.uint64))[0])
-                self.shifts[slot] = min(self.shifts[slot], self.shortest - at)
+        for value, s in zip((here & self.mask).tolist(), strings):
             self.buckets[value].append(s)
 
-    @staticmethod
-    def _slot(values: np.ndarray) -> np.ndarray:
-        return ((values * _SPREAD) >> np.uint64(64 - _SHIFT_BITS)).astype(np.int64)
+    def _slot(self, values: np.ndarray) -> np.ndarray:
+        return ((values * _SPREAD) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def find(self, stream: np.ndarray, is_begin: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Where a test string begins, for all that begin at a word."""

@@ -48,3 +48,12 @@ def test_watermarks_follow_files_within_a_batch(spark, root):
     rows = stream.late_rows(spark.read.parquet(late)).collect()
     assert [(r.tpep_pickup_datetime[11:13], r.watermark) for r in rows] == [("16", "2023-10-01 17:00:00")]
     assert _batches(checkpoint) == 1
+
+
+def test_many_small_files_load_in_one_batch(spark, root):
+    dim_hour = spark.createDataFrame([(7, "2023-10-01 12:00:00")], "datetime_id long, datetime string")
+    _land(root, 20, [_ride(1, "1") | {"tpep_dropoff_datetime": "2023-10-01 12:10:00"}])
+    checkpoint, table = run_folder(spark, "checkpoint"), f"{new_database(spark, 'many_files')}.fact"
+    stream.load_fact_incrementally(spark, f"{root}/rides", dim_hour, table, checkpoint)
+    assert spark.table(table).count() == 1
+    assert _batches(checkpoint) == 1

@@ -39,6 +39,18 @@ def root(spark) -> str:
     return folder
 
 
+def test_first_delivery_wins_within_a_batch_and_after_a_restart(spark, root):
+    out, checkpoint = run_folder(spark, "out"), run_folder(spark, "checkpoint")
+    for _ in range(2):
+        got = stream.dedup_lines(spark, f"{root}/rides", root, out, checkpoint)
+        first = {r.pulocationid: r.source_file[-11:] for r in got.collect()}
+        assert got.count() == len(first)
+        assert first == {"1": "file_99.csv"} | {str(2 + n): f"file_{99 - n}.csv" for n in range(len(first) - 1)}
+        _land(root, 20, [_ride(1, "2.5"), _ride(5, "1"), _ride(22, "1")])
+    assert len(first) == 22
+    assert _batches(checkpoint) == 2
+
+
 def test_watermarks_follow_files_within_a_batch(spark, root):
     _land(root, 20, [_ride(1, "1", hour=23)])
     _land(root, 21, [_ride(1, "1", hour=16), _ride(1, "1", hour=17)])

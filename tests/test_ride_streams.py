@@ -51,6 +51,18 @@ def test_first_delivery_wins_within_a_batch_and_after_a_restart(spark, root):
     assert _batches(checkpoint) == 2
 
 
+def test_zone_totals_stand_after_every_file(spark, root):
+    out, checkpoint = run_folder(spark, "out"), run_folder(spark, "checkpoint")
+    stream.zone_totals_by_file(spark, f"{root}/rides", root, out, checkpoint)
+    _land(root, 20, [_ride(1, "2.5"), _ride(2, "unreadable")])
+    history = stream.zone_totals_by_file(spark, f"{root}/rides", root, out, checkpoint)
+    of_one = history.where("pickup_location_id = 1").orderBy("landed_at").collect()
+    assert [(r.trips, r.revenue) for r in of_one] == [(n, 2.5 * n) for n in range(1, 22)]
+    last = {r.pickup_location_id: (r.trips, r.revenue) for r in stream.latest_totals(history).collect()}
+    assert last == {1: (21, 52.5), 2: (2, 1.0)} | {2 + n: (1, 1.0) for n in range(1, 20)}
+    assert _batches(checkpoint) == 2
+
+
 def test_watermarks_follow_files_within_a_batch(spark, root):
     _land(root, 20, [_ride(1, "1", hour=23)])
     _land(root, 21, [_ride(1, "1", hour=16), _ride(1, "1", hour=17)])

@@ -81,3 +81,13 @@ def test_many_small_files_load_in_one_batch(spark, root):
     stream.load_fact_incrementally(spark, f"{root}/rides", dim_hour, table, checkpoint)
     assert spark.table(table).count() == 1
     assert _batches(checkpoint) == 1
+
+
+def test_late_rows_follow_the_files_of_earlier_runs(spark, root):
+    out, checkpoint = run_folder(spark, "out"), run_folder(spark, "checkpoint")
+    stream.watermarked_rides(spark, f"{root}/rides", root, out, checkpoint)
+    _land(root, 20, [_ride(1, "1", hour=5), _ride(1, "1", hour=6)])
+    late = stream.watermarked_rides(spark, f"{root}/rides", root, out, checkpoint)[1]
+    rows = stream.late_rows(spark.read.parquet(late)).collect()
+    assert [(r.source_file[-11:], r.watermark) for r in rows] == [("file_79.csv", "2023-10-01 06:00:00")]
+    assert _batches(checkpoint) == 2

@@ -60,10 +60,14 @@ def resent_lines(df: DataFrame, content: Sequence[str], file_col: str, landed_co
     Files are ordered by landing time, then name. Lines are first counted per
     (content, file), so repeats inside a file collapse map-side; the window
     that finds each content's first file then sees one row per file that
-    holds it, never one row per repeat.
+    holds it, never one row per repeat. A SHA-256 digest stands for the content,
+    as only its equality matters and whole lines would fill the shuffles.
     """
-    per_file = df.groupBy(*content, file_col, landed_col).agg(F.count(F.lit(1)).alias("_n"))
-    first = F.min(F.struct(landed_col, file_col)).over(Window.partitionBy(*content))
+    # JSON leaves NULL fields out, so NULL and empty text stay apart
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("_line")
+    lines = df.select(digest, file_col, landed_col)
+    per_file = lines.groupBy("_line", file_col, landed_col).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min(F.struct(landed_col, file_col)).over(Window.partitionBy("_line"))
     flagged = per_file.withColumn("_first", first[file_col])
     return (
         flagged.groupBy(file_col)

@@ -14,11 +14,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_spread_makes_more_tasks_for_more_rows(spark, monkeypatch, tmp_path):
+def test_spread_makes_more_tasks_for_larger_files(spark, monkeypatch, tmp_path):
     spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/rows")
-    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 100)
     got = tables.spread(spark.read.parquet(f"{tmp_path}/rows"))
-    assert got.rdd.getNumPartitions() == 20
+    assert got.rdd.getNumPartitions() > 20
     assert got.agg(F.sum("id")).first()[0] == 499_500
 
 

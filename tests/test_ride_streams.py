@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.rides import RIDE_CSV_COLUMNS
 from starloom.sources.tables import new_database, run_folder
@@ -91,3 +93,15 @@ def test_late_rows_follow_the_files_of_earlier_runs(spark, root):
     rows = stream.late_rows(spark.read.parquet(late)).collect()
     assert [(r.source_file[-11:], r.watermark) for r in rows] == [("file_79.csv", "2023-10-01 06:00:00")]
     assert _batches(checkpoint) == 2
+
+
+def test_watermarks_and_both_sides_share_one_reading_of_the_files(spark, root, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(text: str) -> dt.datetime:
+        parsed.add(1)
+        return dt.datetime.fromisoformat(text)
+
+    monkeypatch.setattr(stream, "parse_wall_clock", F.udf(parse, "timestamp_ntz"))
+    stream.watermarked_rides(spark, f"{root}/rides", root, run_folder(spark, "out"), run_folder(spark, "checkpoint"))
+    assert parsed.value == 40

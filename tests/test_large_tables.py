@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.quality import resent_lines
 from starloom.plans import tables
-from starloom.plans.models import fare_anomaly_scores
+from starloom.plans.models import _facts_with_time, fare_anomaly_scores
 from starloom.plans.validation import rides_exact_duplicates
 
 
@@ -44,3 +44,8 @@ def test_resent_lines_shuffle_digests_and_keep_null_apart(spark):
     assert [tuple(r) for r in got.collect()] == [("c", 2, 2)]
     exchanges = [line for line in _plan(got).splitlines() if "Exchange" in line]
     assert exchanges and not any("q#" in line for line in exchanges)
+
+
+def test_fits_read_stored_facts_instead_of_parsing_rides_again(spark, data_dir):
+    files = _facts_with_time(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and not any("taxi_trips_raw" in file for file in files)

@@ -95,8 +95,11 @@ def drop_sentinel(df: DataFrame, column: str, value) -> DataFrame:
 
 
 def _records(pdf: pd.DataFrame) -> Iterable[dict]:
-    clean = pdf.astype(object).where(pdf.notna(), None)
-    return clean.to_dict("records")
+    columns = []
+    for name in pdf.columns:
+        known = pdf[name].notna()
+        columns.append((pdf[name] if known.all() else pdf[name].astype(object).where(known, None)).tolist())
+    return (dict(zip(pdf.columns, values)) for values in zip(*columns))
 
 
 def filter_records(df: DataFrame, predicate: Callable[[dict], bool]) -> DataFrame:

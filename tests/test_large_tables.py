@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starloom.functions.text import lenient_int
 from starloom.operators.quality import resent_lines
 from starloom.plans import tables
 from starloom.plans.models import _facts_with_time, fare_anomaly_scores
@@ -49,3 +50,11 @@ def test_resent_lines_shuffle_digests_and_keep_null_apart(spark):
 def test_fits_read_stored_facts_instead_of_parsing_rides_again(spark, data_dir):
     files = _facts_with_time(spark, f"{data_dir}/sf0.001").inputFiles()
     assert files and not any("taxi_trips_raw" in file for file in files)
+
+
+def test_code_text_is_matched_once_if_it_has_digits_before_the_point(spark):
+    codes = ["1.0", " -2.7 ", ".5", "5.", "+4", "1e2", "", None, "99999999999", "."]
+    read = spark.createDataFrame([(c,) for c in codes], "code string").select(lenient_int("code").alias("n"))
+    assert [r.n for r in read.collect()] == [1, -2, 0, 5, 4, None, None, None, None, None]
+    plan = read._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_extract") == 1 and plan.count("rlike") == 1

@@ -43,10 +43,9 @@ BUCKET_TOKENS = 1 << 20
 PLACE_BITS = 27
 
 # Trust in a feature, by kind and by the power of two that its context's count reaches.
-# Its 144 weights are fitted to this many blocks of text; all counts cover all texts.
+# Each block of text fits its own, and a weight is their mean by how many tokens it rests on.
 POWERS = 48
 TRUST_STEPS = 8
-TRUST_BLOCKS = 16
 
 # What a row of questions or answers is about.
 WORDS, HISTORIES, EVENTS, CLASS_TOTALS, TEXTS = range(5)
@@ -307,37 +306,41 @@ class _Block:
         return _unpack(answers.column("n"), answers.column("size").to_numpy(), np.int64)
 
 
+def _evidence(seen: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each kind of feature the power of its context's count, 0 without one, and this token's share of it."""
+    return np.frexp(context.astype(np.float64))[1], seen / np.maximum(context, 1)
+
+
 def _chances(
-    base: np.ndarray, seen: np.ndarray, context: np.ndarray, trust: np.ndarray
-) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """Probability of each token, and for each kind of feature what it was made of.
+    base: np.ndarray, power: np.ndarray, share: np.ndarray, trust: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Probability of each token, how far each weight trusts, and what each kind of feature would add.
 
     From the skip to both words together, each feature moves the estimate
     towards the share of its context's followers that were this token.
     """
-    steps = []
+    sure, gains = 1 / (1 + np.exp(-trust)), []
+    sure[:, 0] = 0
     for k in range(3):
-        power = np.frexp(context[k].astype(np.float64))[1]
-        share = np.where(context[k] > 0, 1 / (1 + np.exp(-trust[k, power])), 0.0)
-        gain = seen[k] / np.maximum(context[k], 1) - base
-        steps.append((power, share, gain))
-        base = base + share * gain
-    return base, steps
+        gains.append(share[k] - base)
+        base = base + sure[k][power[k]] * gains[k]
+    return base, sure, gains
 
 
 def _learn_trust(base: np.ndarray, seen: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Trust that makes these tokens likeliest, by gradient steps, and how many tokens each weight rests on."""
     trust = np.zeros((3, POWERS))
-    used = np.stack([np.bincount(np.frexp(c[c > 0].astype(np.float64))[1], minlength=POWERS) for c in context])
+    power, share = _evidence(seen, context)
+    used = np.stack([np.bincount(p, minlength=POWERS) for p in power])
+    used[:, 0] = 0
     for _ in range(TRUST_STEPS):
-        chance, steps = _chances(base, seen, context, trust)
+        chance, sure, gains = _chances(base, power, share, trust)
         rest = 1 / chance
         for k in (2, 1, 0):
-            power, share, gain = steps[k]
-            slope = np.bincount(power, weights=rest * share * (1 - share) * gain, minlength=POWERS)
-            sure = 1 / (1 + np.exp(-trust[k]))
-            trust[k] = np.clip(trust[k] + np.clip(slope / (used[k] * sure * (1 - sure) + 1), -2, 2), -8, 8)
-            rest = rest * (1 - share)
+            bend = sure[k] * (1 - sure[k])
+            slope = bend * np.bincount(power[k], weights=rest * gains[k], minlength=POWERS)
+            trust[k] = np.clip(trust[k] + np.clip(slope / (used[k] * bend + 1), -2, 2), -8, 8)
+            rest = rest * (1 - sure[k])[power[k]]
     return trust, used
 
 
@@ -381,7 +384,8 @@ def score_texts(texts: DataFrame, training: Column) -> DataFrame:
 
     def score(table: pa.Table) -> pa.Table:
         block = _Block(table, buckets)
-        chance, _ = _chances(by_class(block, 0), block.seen, block.context, trust)
+        trust = table.filter(pc.equal(table.column("kind"), TEXTS)).column("trust")[0].values.to_numpy()
+        chance, _, _ = _chances(by_class(block, 0), *_evidence(block.seen, block.context), trust.reshape(3, POWERS))
         count = np.bincount(block.row, minlength=block.n)
         words = np.bincount(block.row, weights=np.log10(block.words + SMOOTHING), minlength=block.n)
         return pa.table(
@@ -395,16 +399,15 @@ def score_texts(texts: DataFrame, training: Column) -> DataFrame:
             }
         )
 
-    blocks = answers.where(F.col("block").isNotNull()).drop("total")
-    drawn = blocks.where(F.col("kind") == TEXTS).select("block").orderBy(F.xxhash64("block")).limit(TRUST_BLOCKS)
-    some = blocks.where(F.col("block").isin([r.block for r in drawn.collect()]))
-    cells = some.groupBy("block").applyInArrow(learn, "cell long, weight double, used long").groupBy("cell")
-    trust = np.zeros(3 * POWERS)
-    for r in cells.agg(F.sum("weight").alias("weight"), F.sum("used").alias("used")).collect():
-        trust[r.cell] = r.weight / max(r.used, 1)
-    trust = trust.reshape(3, POWERS)
+    # one shuffle brings blocks together for learning and for scoring
+    blocks = answers.where(F.col("block").isNotNull()).drop("total").repartition("block")
+    cells = blocks.groupBy("block").applyInArrow(learn, "cell long, weight double, used long").groupBy("cell")
+    means = cells.agg((F.sum("weight") / F.greatest(F.sum("used"), F.lit(1))).alias("trust"))
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("cell", "trust"))), lambda c: c["trust"])
+    trust = means.agg(in_order.alias("trust")).select(F.lit(TEXTS).alias("kind"), "trust")
+    trusted = blocks.join(F.broadcast(trust), "kind", "left")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").applyInArrow(score, schema)
+    return trusted.groupBy("block").applyInArrow(score, schema)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

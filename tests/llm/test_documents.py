@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import uuid
 import zlib
 from collections import Counter, defaultdict
 
@@ -235,6 +236,20 @@ def test_language_model_heeds_the_words_before(spark):
     assert score[3] - score[0] > math.log10(1 / 3) - 0.3
 
 
+def test_language_model_learns_trust_from_every_block_of_text(spark, monkeypatch, tmp_path):
+    learn = language_model._learn_trust
+
+    def noted(*block):
+        (tmp_path / uuid.uuid4().hex).touch()
+        return learn(*block)
+
+    monkeypatch.setattr(language_model, "_learn_trust", noted)
+    texts = spark.range(40).selectExpr("id AS doc_id", "concat('some words of text ', id) AS text").repartition(20, "doc_id")
+    blocks = texts.select(F.spark_partition_id()).distinct().count()
+    assert language_model.score_texts(texts, F.lit(True)).count() == 40
+    assert len(list(tmp_path.iterdir())) >= blocks > 16
+
+
 def test_language_model_without_texts(nothing, docs):
     assert language_model.score_texts(docs, F.lit(False)).where("n_known = 0").count() == len(rows())
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
